@@ -143,7 +143,7 @@ def _struct_or_null(cond: Column, **fields: Column) -> Column:
     return F.when(cond, F.struct(*[c.alias(k) for k, c in fields.items()]))
 
 
-def scan_trips(marked: DataFrame, params: TripParams) -> DataFrame:
+def scan_trips(marked: DataFrame, params: TripParams, keep: tuple[str, ...] = ()) -> DataFrame:
     """Round 2: trip membership and running measures of every accepted packet.
 
     Input: output of `mark_late` (plus `max_oil`, `max_urea` when consumption
@@ -306,6 +306,8 @@ def scan_trips(marked: DataFrame, params: TripParams) -> DataFrame:
         from_before = F.when(cont & carry_r["s"].eqNullSafe(F.col("_carry_start")), carry_r)
         prev = F.when(lp.isNotNull(), from_slice).otherwise(from_before)
         out = out.withColumn(f"_c_{r.name}", r.contribution(prev, F.col(f"_rv_{r.name}"), F.col("obd_time")))
+        if r.name == "mileage":
+            out = out.withColumn("prev_valid_mileage", prev["v"])
     out = out.withColumn("_next_arrival", F.coalesce(F.col("_ln_arrival"), F.col("_nx_arrival")))
     out = out.withColumn(
         "_next_new",
@@ -334,6 +336,9 @@ def scan_trips(marked: DataFrame, params: TripParams) -> DataFrame:
         "lng",
         "lat",
         "speed",
+        "mileage",
+        "prev_valid_mileage",
+        *keep,
         "trip_start",
         "new_trip",
         (carried("_cs_cnt", 0) + F.col("_seg_cnt")).cast("int").alias("pos"),
