@@ -297,3 +297,34 @@ def open_trips(scan: DataFrame, params: TripParams) -> DataFrame:
     k = F.floor((F.lit(int(params.as_of_ms)) - F.col("last_arrival_ms")) / idle) + 1
     k = F.greatest(k, F.lit(1))
     return last.withColumn("next_tick_ms", (F.col("last_arrival_ms") + k * idle).cast("bigint"))
+
+
+def fold_emission_rows(log: DataFrame, mode: str = "first_insert") -> DataFrame:
+    """Fold an emission log (one row per emission, as the streaming job writes
+    it) into one row per trip, in emission order: time, idle before gap, seq.
+
+    Output columns match `fold_emissions` plus the truck ids of the emission
+    that supplies the row body.
+    """
+    order = F.struct(
+        F.col("emitted_ms"), F.when(F.col("kind") == "idle", 0).otherwise(1), F.col("seq")
+    )
+    body = F.struct(
+        "end_obd_timestamp", "end_lng", "end_lat", "run_mileage", "run_max_speed", "run_delay",
+        "truck_id", "company_id", "team_id",
+    )
+    stop = F.struct("stop_obd_timestamp", "end_obd_timestamp")
+    g = log.groupBy("vin", "start_obd_timestamp").agg(
+        F.first(F.struct("start_lng", "start_lat")).alias("s"),
+        (F.min_by(body, order) if mode == "first_insert" else F.max_by(body, order)).alias("b"),
+        F.max_by(stop, order).alias("l"),
+    )
+    return g.select(
+        "vin",
+        "start_obd_timestamp",
+        "s.start_lng",
+        "s.start_lat",
+        "b.*",
+        F.col("l.stop_obd_timestamp").alias("stop_obd_timestamp"),
+        (F.col("l.stop_obd_timestamp") - F.col("l.end_obd_timestamp")).alias("stop_time"),
+    )

@@ -1,0 +1,231 @@
+"""The stateful core of the live trip job as a Structured Streaming processor.
+
+State is kept per vehicle (the grouping key is `vin`) in one value: the
+newest accepted device time, the open trip with its running measures, the
+previous valid readings and the next idle tick. Packets are handled in `seq`
+order; the idle timer runs on the arrival clock (the packets' `system_time`,
+which never decreases along `seq`), so a replayed stream gives the same
+emissions as the batch job and a restart from the checkpoint changes nothing.
+
+Per input packet the processor emits one row: kind 'packet' (accepted) or
+'late'. It also emits trip emissions: kind 'gap' when a packet opens a new
+trip (the previous trip is closed) and kind 'idle' for every idle tick
+(`idle_ms` of arrival time without an accepted packet). Ticks that fall
+between two packets of one micro-batch are emitted inline; the rest fire as
+event-time timers when the watermark on `system_time` passes them.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import types as T
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+
+from tripline.params import MAX_MILEAGE_STEP, MAX_VALID_MILEAGE
+
+STATE_FIELDS = [
+    ("newest", T.LongType()),
+    ("trip_start", T.LongType()),
+    ("start_lng", T.StringType()),
+    ("start_lat", T.StringType()),
+    ("end_obd", T.LongType()),
+    ("end_lng", T.StringType()),
+    ("end_lat", T.StringType()),
+    ("mileage", T.DoubleType()),
+    ("max_speed", T.DoubleType()),
+    ("delay", T.LongType()),
+    ("pos", T.LongType()),
+    ("prev_m", T.DoubleType()),
+    ("prev_s", T.DoubleType()),
+    ("prev_s_t", T.LongType()),
+    ("last_seq", T.LongType()),
+    ("last_arrival", T.LongType()),
+    ("next_tick", T.LongType()),
+    ("truck_id", T.LongType()),
+    ("company_id", T.LongType()),
+    ("team_id", T.LongType()),
+]
+STATE_SCHEMA = T.StructType([T.StructField(n, t) for n, t in STATE_FIELDS])
+
+PACKET_FIELDS = [
+    ("seq", T.LongType()),
+    ("system_time", T.TimestampType()),
+    ("obd_time", T.LongType()),
+    ("series", T.StringType()),
+    ("mileage", T.DoubleType()),
+    ("oil", T.DoubleType()),
+    ("power", T.DoubleType()),
+    ("urea", T.DoubleType()),
+    ("speed", T.DoubleType()),
+    ("lng", T.StringType()),
+    ("lat", T.StringType()),
+]
+TRIP_FIELDS = [
+    ("start_obd_timestamp", T.LongType()),
+    ("start_lng", T.StringType()),
+    ("start_lat", T.StringType()),
+    ("end_obd_timestamp", T.LongType()),
+    ("end_lng", T.StringType()),
+    ("end_lat", T.StringType()),
+    ("run_mileage", T.DoubleType()),
+    ("run_max_speed", T.DoubleType()),
+    ("run_delay", T.LongType()),
+    ("stop_obd_timestamp", T.LongType()),
+    ("emitted_ms", T.LongType()),
+    ("truck_id", T.LongType()),
+    ("company_id", T.LongType()),
+    ("team_id", T.LongType()),
+]
+OUTPUT_SCHEMA = T.StructType(
+    [T.StructField("kind", T.StringType()), T.StructField("vin", T.StringType())]
+    + [T.StructField(n, t) for n, t in PACKET_FIELDS + TRIP_FIELDS]
+)
+OUTPUT_COLUMNS = [f.name for f in OUTPUT_SCHEMA.fields]
+
+
+def _num(v):
+    if v is None:
+        return None
+    try:
+        if isinstance(v, float) and math.isnan(v):
+            return None
+    except TypeError:
+        return v
+    if v is pd.NaT:
+        return None
+    return v
+
+
+class TripStateProcessor(StatefulProcessor):
+    """Late drop, trip cutting, running measures and idle ticks per vehicle."""
+
+    def __init__(self, gap_ms: int, idle_ms: int):
+        self.gap_ms = int(gap_ms)
+        self.idle_ms = int(idle_ms)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState("trip", STATE_SCHEMA)
+
+    # ---- helpers ----------------------------------------------------------
+
+    def _load(self):
+        if not self.state.exists():
+            return None
+        return dict(zip([n for n, _ in STATE_FIELDS], self.state.get()))
+
+    def _save(self, st) -> None:
+        self.state.update(tuple(st[n] for n, _ in STATE_FIELDS))
+        for t in self.handle.listTimers():
+            self.handle.deleteTimer(t)
+        self.handle.registerTimer(int(st["next_tick"]))
+
+    @staticmethod
+    def _emission(vin, st, kind, seq, stop, emitted):
+        row = dict.fromkeys(OUTPUT_COLUMNS)
+        row.update(
+            kind=kind,
+            vin=vin,
+            seq=seq,
+            start_obd_timestamp=st["trip_start"],
+            start_lng=st["start_lng"],
+            start_lat=st["start_lat"],
+            end_obd_timestamp=st["end_obd"],
+            end_lng=st["end_lng"],
+            end_lat=st["end_lat"],
+            run_mileage=st["mileage"],
+            run_max_speed=st["max_speed"],
+            run_delay=st["delay"],
+            stop_obd_timestamp=stop,
+            emitted_ms=emitted,
+            truck_id=st["truck_id"],
+            company_id=st["company_id"],
+            team_id=st["team_id"],
+        )
+        return row
+
+    def _ticks_until(self, vin, st, upto, out) -> None:
+        """Idle ticks of the open trip with tick time <= upto."""
+        while st["next_tick"] <= upto:
+            t = st["next_tick"]
+            out.append(self._emission(vin, st, "idle", st["last_seq"], t, t))
+            st["next_tick"] = t + self.idle_ms
+
+    def _open(self, r, arrival):
+        return dict(
+            newest=r["obd_time"], trip_start=r["obd_time"], start_lng=r["lng"], start_lat=r["lat"],
+            end_obd=r["obd_time"], end_lng=r["lng"], end_lat=r["lat"], mileage=0.0, max_speed=0.0,
+            delay=0, pos=0, prev_m=None, prev_s=None, prev_s_t=None, last_seq=r["seq"],
+            last_arrival=arrival, next_tick=arrival + self.idle_ms,
+            truck_id=r.get("truck_id"), company_id=r.get("company_id"), team_id=r.get("team_id"),
+        )
+
+    def _accumulate(self, st, r) -> None:
+        t = r["obd_time"]
+        st["end_obd"], st["end_lng"], st["end_lat"] = t, r["lng"], r["lat"]
+        st["pos"] += 1
+        sp = _num(r["speed"])
+        if sp is not None:
+            if st["prev_s"] is not None and sp == 0 and st["prev_s"] == 0:
+                st["delay"] += t - st["prev_s_t"]
+            st["prev_s"], st["prev_s_t"] = sp, t
+            st["max_speed"] = max(st["max_speed"], sp)
+        m = _num(r["mileage"])
+        if m is not None and m != 0 and m <= MAX_VALID_MILEAGE:
+            if st["prev_m"] is not None:
+                d = m - st["prev_m"]
+                if 0 < d < MAX_MILEAGE_STEP:
+                    st["mileage"] += d
+            st["prev_m"] = m
+
+    # ---- callbacks ----------------------------------------------------------
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        vin = key[0]
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
+        st = self._load()
+        out = []
+        for r in pdf.to_dict("records"):
+            r = {k: _num(v) for k, v in r.items()}
+            arrival = int(pd.Timestamp(r["system_time"]).value // 1_000_000)
+            if st is not None:
+                self._ticks_until(vin, st, arrival, out)
+            late = st is not None and r["obd_time"] < st["newest"]
+            packet = dict.fromkeys(OUTPUT_COLUMNS)
+            packet.update({k: r.get(k) for k, _ in PACKET_FIELDS})
+            packet.update(kind="late" if late else "packet", vin=vin)
+            out.append(packet)
+            if late:
+                continue
+            if st is None:
+                st = self._open(r, arrival)
+            elif r["obd_time"] > st["newest"] + self.gap_ms:
+                out.append(self._emission(vin, st, "gap", r["seq"], r["obd_time"], arrival))
+                st = self._open(r, arrival)
+            st["newest"] = r["obd_time"]
+            self._accumulate(st, r)
+            st["last_seq"], st["last_arrival"] = r["seq"], arrival
+            st["next_tick"] = arrival + self.idle_ms
+        if st is not None:
+            wm = timerValues.getCurrentWatermarkInMs()
+            if wm is not None and wm > 0:
+                self._ticks_until(vin, st, wm, out)
+            self._save(st)
+        yield pd.DataFrame(out, columns=OUTPUT_COLUMNS)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        vin = key[0]
+        st = self._load()
+        out = []
+        if st is not None:
+            wm = timerValues.getCurrentWatermarkInMs()
+            upto = max(wm, expiredTimerInfo.getExpiryTimeInMs())
+            self._ticks_until(vin, st, upto, out)
+            self._save(st)
+        yield pd.DataFrame(out, columns=OUTPUT_COLUMNS)
+
+    def close(self) -> None:
+        pass
