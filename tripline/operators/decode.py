@@ -40,8 +40,9 @@ def resolve_as_of(packets: DataFrame, as_of_ms: int | None) -> int:
 
 
 def arrived_by(as_of_ms: int) -> Column:
-    """Arrival at or before the run time, as a timestamp predicate the scan can push down."""
-    return F.col("system_time") <= F.timestamp_millis(F.lit(int(as_of_ms)))
+    """Arrival (whole ms) at or before the run time, as a timestamp predicate
+    the parquet scan can push down."""
+    return F.col("system_time") < F.timestamp_millis(F.lit(int(as_of_ms) + 1))
 
 
 def event_code_filter(packets: DataFrame, code: str = TRIP_EVENT_CODE) -> DataFrame:
