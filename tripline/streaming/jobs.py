@@ -57,7 +57,8 @@ def _batch_writer(out_dir: str):
     return write
 
 
-def _run(stream: DataFrame, sink, checkpoint: str) -> None:
+def _run(stream: DataFrame, sink, checkpoint: str) -> int | None:
+    """Run until the available input is consumed; returns the last batch id, if any."""
     q = (
         stream.writeStream.foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
@@ -65,6 +66,8 @@ def _run(stream: DataFrame, sink, checkpoint: str) -> None:
         .start()
     )
     q.awaitTermination()
+    ids = [p["batchId"] for p in q.recentProgress]
+    return max(ids) if ids else None
 
 
 def _read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
@@ -240,52 +243,50 @@ def stream_idle_reemit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_last_positions(spark: SparkSession, source: str, trucks: DataFrame, out_dir: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None) -> str:
+                       max_files_per_trigger: int | None = None) -> int | None:
     """Keep a position table (one row per vin) up to date from the packet stream.
 
-    Each micro-batch folds its accepted packets into the previous version of
-    the table; versions are written per batch id, so a replayed batch
-    rewrites the same version.
+    Micro-batch n folds its accepted packets into version n-1 of the table and
+    writes version n; a replayed batch rewrites the same version. Returns the
+    id of the newest version.
     """
     events = trip_state_stream(spark, packet_stream(spark, source, max_files_per_trigger), trucks)
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        spark_ = df.sparkSession
-        acc = df.where(F.col("kind") == "packet").select("vin", "seq", "obd_time", "lng", "lat")
-        prev = _latest_version(spark_, f"{out_dir}/positions", batch_id)
-        rows = acc
+        s = df.sparkSession
+        rows = df.where(F.col("kind") == "packet").select("vin", "seq", "obd_time", "lng", "lat")
+        prev = _position_version(s, out_dir, batch_id - 1) if batch_id > 0 else None
         if prev is not None:
             old = prev.select("vin", F.col("last_seq").alias("seq"), "obd_time", "lng", "lat")
             known = prev.where(F.col("known_obd_time").isNotNull()).select(
                 "vin", F.lit(-1).cast("bigint").alias("seq"), F.col("known_obd_time").alias("obd_time"),
                 F.col("known_lng").alias("lng"), F.col("known_lat").alias("lat"),
             )
-            rows = old.unionByName(known).unionByName(acc)
-        table = last_positions_of(rows.withColumn("_o", F.col("seq")))
-        table.write.mode("overwrite").parquet(f"{out_dir}/positions/v={batch_id:012d}")
+            rows = old.unionByName(known).unionByName(rows)
+        last_positions_of(rows).write.mode("overwrite").parquet(_version_path(out_dir, batch_id))
 
-    _run(events, sink, checkpoint)
-    return out_dir
+    return _run(events, sink, checkpoint)
 
 
-def _latest_version(spark: SparkSession, folder: str, before: int) -> DataFrame | None:
-    import os
+def _version_path(out_dir: str, batch_id: int) -> str:
+    return f"{out_dir}/positions/v={batch_id:012d}"
 
-    local = folder.replace("file://", "").replace("file:", "")
-    if not os.path.isdir(local):
-        return None
-    versions = sorted(v for v in os.listdir(local) if v.startswith("v=") and int(v[2:]) < before)
-    if not versions:
+
+def _position_version(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame | None:
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.parquet(_version_path(out_dir, batch_id))
+    except AnalysisException:
         return None
-    return spark.read.parquet(f"{folder}/{versions[-1]}")
 
 
 def stream_vehicle_last_position(spark: SparkSession, base: str) -> DataFrame:
+    """The position table after the packet table has been read as a stream."""
     work = new_work_dir(spark, "stream-positions")
-    run_last_positions(spark, table_path(base, "telemetry_packets"), read_table(spark, base, "trucks"),
-                       f"{work}/out", f"{work}/ckpt")
-    v = _latest_version(spark, f"{work}/out/positions", 1 << 40)
-    return v
+    last = run_last_positions(spark, table_path(base, "telemetry_packets"), read_table(spark, base, "trucks"),
+                              f"{work}/out", f"{work}/ckpt")
+    return _position_version(spark, f"{work}/out", last)
 
 
 def run_consumer_lag(spark: SparkSession, source: str, offsets: DataFrame, out_dir: str, checkpoint: str,
