@@ -1,7 +1,8 @@
 """Column expressions for the JSON payload and the reading-validity rules.
 
 All of it is built-in Spark SQL, so it runs inside whole-stage code
-generation and the payload is parsed once per packet for all seven signals.
+generation; the payload is parsed once per packet for all seven signals and
+each numeric signal's text is matched once.
 """
 
 from __future__ import annotations
@@ -48,19 +49,22 @@ def parse_payload(data: Column) -> Column:
     return F.from_json(data, PAYLOAD_SCHEMA, _JSON_OPTIONS)
 
 
-def _numeric_text(raw: Column) -> Column:
+def numeric_text(raw: Column) -> Column:
+    """The decimal number inside a signal text; '' when the text is not one."""
     return F.regexp_extract(raw, _DECIMAL, 1)
 
 
-def numeric_signal(raw: Column) -> Column:
-    """Double of a signal text; null for a missing key, JSON null, 'NaN' or other text."""
-    txt = _numeric_text(raw)
+def numeric_signal(raw: Column, txt: Column) -> Column:
+    """Double of a signal text; null for a missing key, JSON null, 'NaN' or other text.
+
+    `txt` is `numeric_text(raw)`, computed once per signal by the caller.
+    """
     return F.when(raw.isNotNull() & (txt != ""), txt.try_cast("double"))
 
 
-def numeric_signal_bad(raw: Column) -> Column:
+def numeric_signal_bad(raw: Column, txt: Column) -> Column:
     """True when the key holds something that is neither a number, a numeric string nor 'NaN'."""
-    return raw.isNotNull() & (_numeric_text(raw) == "") & (F.trim(raw) != "NaN")
+    return raw.isNotNull() & (txt == "") & (F.trim(raw) != "NaN")
 
 
 def text_signal(raw: Column, key: str, data: Column) -> Column:
@@ -75,11 +79,14 @@ def text_signal(raw: Column, key: str, data: Column) -> Column:
     return F.when(looks_literal & ~quoted, F.lit(None).cast("string")).otherwise(raw)
 
 
-def payload_status(data: Column, parsed: Column) -> Column:
-    """'null_data', 'empty', 'bad_json', 'bad_signal' or 'ok' for a payload."""
+def payload_status(data: Column, parsed: Column, texts: dict[str, Column]) -> Column:
+    """'null_data', 'empty', 'bad_json', 'bad_signal' or 'ok' for a payload.
+
+    `texts` maps each numeric signal to its `numeric_text`.
+    """
     bad_signal = None
     for name in NUMERIC_SIGNALS:
-        cond = numeric_signal_bad(parsed[SIGNAL_KEYS[name]])
+        cond = numeric_signal_bad(parsed[SIGNAL_KEYS[name]], texts[name])
         bad_signal = cond if bad_signal is None else (bad_signal | cond)
     trimmed = F.trim(data)
     not_one_object = (
@@ -97,12 +104,12 @@ def payload_status(data: Column, parsed: Column) -> Column:
     )
 
 
-def decoded_signals(data: Column, parsed: Column, status: Column) -> list[Column]:
+def decoded_signals(data: Column, parsed: Column, status: Column, texts: dict[str, Column]) -> list[Column]:
     """The seven signal columns, null unless the payload status is 'ok'."""
     ok = status == "ok"
     cols = []
     for name in NUMERIC_SIGNALS:
-        cols.append(F.when(ok, numeric_signal(parsed[SIGNAL_KEYS[name]])).alias(name))
+        cols.append(F.when(ok, numeric_signal(parsed[SIGNAL_KEYS[name]], texts[name])).alias(name))
     for name in TEXT_SIGNALS:
         key = SIGNAL_KEYS[name]
         cols.append(F.when(ok, text_signal(parsed[key], key, data)).alias(name))

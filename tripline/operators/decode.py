@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripline.functions.signals import decoded_signals, parse_payload, payload_status
-from tripline.params import TRIP_EVENT_CODE
+from tripline.functions.signals import decoded_signals, numeric_text, parse_payload, payload_status
+from tripline.params import NUMERIC_SIGNALS, SIGNAL_KEYS, TRIP_EVENT_CODE
 from tripline.sources.tables import PACKET_SCHEMA, epoch_ms
 
 RAW_COLUMNS = [f.name for f in PACKET_SCHEMA.fields]
@@ -74,12 +74,32 @@ def distinct_seq(packets: DataFrame) -> DataFrame:
 
 
 def with_payload(packets: DataFrame) -> DataFrame:
-    """Add `status` and the seven decoded signals to raw packets (no shuffle)."""
-    parsed = parse_payload(F.col("data"))
-    tmp = packets.withColumn("_payload", parsed)
-    status = payload_status(F.col("data"), F.col("_payload"))
-    tmp = tmp.withColumn("status", status)
-    return tmp.select("*", *decoded_signals(F.col("data"), F.col("_payload"), F.col("status"))).drop("_payload")
+    """Add `status` and the seven decoded signals to raw packets (no shuffle).
+
+    Three projections: the JSON parse, the number text of each numeric
+    signal, then status and values. Each is referenced several times by the
+    next, so the optimizer keeps them apart and evaluates each once per row.
+    """
+    cols = packets.columns
+    tmp = packets.withColumn("_payload", parse_payload(F.col("data")))
+    tmp = tmp.select(
+        "*", *[numeric_text(F.col("_payload")[SIGNAL_KEYS[n]]).alias(f"_num_{n}") for n in NUMERIC_SIGNALS]
+    )
+    texts = {n: F.col(f"_num_{n}") for n in NUMERIC_SIGNALS}
+    tmp = tmp.withColumn("status", payload_status(F.col("data"), F.col("_payload"), texts))
+    return tmp.select(*cols, "status", *decoded_signals(F.col("data"), F.col("_payload"), F.col("status"), texts))
+
+
+def rows_where(df: DataFrame, cond: Column) -> DataFrame:
+    """Rows of `df` where `cond` is true, tested above the payload decoding.
+
+    A plain `where` on a column derived from the payload is moved by the
+    optimizer below the projections that compute it, with the JSON parse and
+    the regular expressions copied into the filter once per reference. Each
+    row is instead emitted as an array of zero or one rows through `inline`,
+    which the optimizer does not move, so the payload is decoded once.
+    """
+    return df.select(F.inline(F.when(cond, F.array(F.struct(*df.columns)))))
 
 
 def json_signal_extract(packets: DataFrame) -> DataFrame:
@@ -128,7 +148,7 @@ def to_decoded(df: DataFrame) -> DataFrame:
 
 def decoded_rows(packets: DataFrame, as_of_ms: int, code: str = TRIP_EVENT_CODE) -> DataFrame:
     """Decoded packets, copies of a `seq` not yet removed (narrow transformations only)."""
-    return to_decoded(classified(packets, as_of_ms, code).where(F.col("reason").isNull()))
+    return to_decoded(rows_where(classified(packets, as_of_ms, code), F.col("reason").isNull()))
 
 
 def packet_projection(packets: DataFrame, as_of_ms: int, code: str = TRIP_EVENT_CODE) -> DataFrame:
@@ -138,5 +158,5 @@ def packet_projection(packets: DataFrame, as_of_ms: int, code: str = TRIP_EVENT_
 
 def packet_rejects(packets: DataFrame, as_of_ms: int, code: str = TRIP_EVENT_CODE) -> DataFrame:
     """Packets of the trip event that cannot be decoded, one per `seq`, with one reason."""
-    rej = classified(packets, as_of_ms, code).where(F.col("reason").isNotNull())
+    rej = rows_where(classified(packets, as_of_ms, code), F.col("reason").isNotNull())
     return distinct_seq(rej.select(*RAW_COLUMNS, "reason"))

@@ -69,7 +69,9 @@ def packet_outcomes_daily(spark: SparkSession, base: str, as_of_ms: int | None =
         .when(F.col("reason").isNotNull(), F.col("reason"))
         .when(F.col("_in_fleet").isNull(), "not_in_fleet")
     )
-    others = parsed.select("seq", "system_time", outcome.alias("outcome")).where(F.col("outcome").isNotNull())
+    others = decode.rows_where(
+        parsed.select("seq", "system_time", outcome.alias("outcome")), F.col("outcome").isNotNull()
+    )
     fleet_rows = run.marked.select(
         "seq", "system_time", F.when(F.col("late"), "late").otherwise("accepted").alias("outcome")
     )
