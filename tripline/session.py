@@ -32,12 +32,16 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tripl
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster (`spark.checkpoint.dir`).
 
-    Jobs that cut lineage or keep streaming state write below it. When the
-    session names no folder (local tests), one is made under the system
-    temporary folder and recorded in the session so later calls agree.
+    Jobs that cut lineage or keep streaming state write below it. When a
+    local-mode session names no folder (tests, a laptop), one is made under
+    the system temporary folder and recorded in the session so later calls
+    agree. A cluster session without the setting is an error: a folder local
+    to the driver machine is not visible to executors and is lost with it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         import tempfile
 
         root = tempfile.mkdtemp(prefix="tripline-ckpt-")
