@@ -19,8 +19,9 @@ slice is a contiguous `seq` range). Every step is then:
    that turns them into what each slice receives from the slices before it;
 4. an equi-join of that carry back onto the slice's rows.
 
-The packet rows are shuffled once, on (vin, chunk); later windows and the
-carry joins reuse that partitioning. The slice tables have one row per
+Identical redelivered rows are combined first (partly before any shuffle);
+the packet rows are then shuffled once, on (vin, chunk); later windows and
+the carry joins reuse that partitioning. The slice tables have one row per
 vehicle and slice, so their per-vehicle windows are bounded by the time span
 of the data, not by the packet rate. Only two carry rounds are needed: one for
 the late test, one for everything that depends on trip membership.
@@ -113,7 +114,12 @@ def mark_late(fleet_packets: DataFrame, params: TripParams) -> DataFrame:
     The newest device time over all earlier packets equals the newest over
     the earlier accepted ones, because a late packet is below it by definition.
     """
-    rows = with_chunks(fleet_packets, params)
+    # Redelivered copies are identical rows. Combining identical rows first
+    # (a hash aggregate that runs partly inside each reading task) leaves at
+    # most one row per `seq` and task before the slice shuffle, so even a
+    # packet redelivered a huge number of times cannot load one slice task.
+    # The copy test below still drops copies that met in different tasks.
+    rows = with_chunks(fleet_packets.distinct(), params)
     w = _slice_window()
     rows = rows.withColumn("_is_copy", F.coalesce(F.lag("seq").over(w) == F.col("seq"), F.lit(False)))
     rows = rows.withColumn("_local_pmax", F.max("obd_time").over(w.rowsBetween(_UNB, -1)))
