@@ -44,3 +44,50 @@ def test_one_shuffle_of_the_packet_rows(spark, small_base):
     plan = run.scan._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
     assert "hashpartitioning(vin" in plan
+
+
+def test_heavily_redelivered_packet_counts_once(spark):
+    """A packet redelivered hundreds of times gives the same scan as one delivery."""
+    import datetime as dt
+    import json
+
+    from tripline.params import TRIP_EVENT_CODE
+    from tripline.plans.pipeline import build_run
+    from tripline.sources.tables import PACKET_SCHEMA, TRUCK_SCHEMA
+
+    t0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    ms0 = int(t0.timestamp() * 1000)
+
+    def pkt(seq, vin, arrival_s, device_s, km, speed):
+        data = json.dumps({"V015": km, "V019": speed, "GPS002": "121.5", "GPS003": "31.2"})
+        return (seq, 0, t0 + dt.timedelta(seconds=arrival_s), TRIP_EVENT_CODE, ms0 + device_s * 1000, "S1", vin, data)
+
+    # Made-up packets for the test: two vehicles, one late packet, a null vin,
+    # an undecodable payload and a silence that starts a second trip.
+    base = [
+        pkt(1, "A", 0, 0, 100.0, 10.0),
+        pkt(2, "A", 60, 60, 100.5, 20.0),
+        pkt(3, "A", 120, 120, 101.0, 0.0),
+        pkt(4, "A", 180, 30, 101.2, 0.0),
+        pkt(5, "A", 240, 240, 101.5, 0.0),
+        pkt(6, "A", 3000, 3000, 102.0, 30.0),
+        pkt(7, None, 3000, 3000, 5.0, 5.0),
+        (8, 0, t0 + dt.timedelta(seconds=3100), TRIP_EVENT_CODE, ms0 + 3100_000, "S1", "B", "{not json"),
+        pkt(9, "B", 3200, 3200, 50.0, 40.0),
+        pkt(10, "B", 3260, 3260, 50.4, 45.0),
+    ]
+    copies = base + [base[2]] * 400 + [base[8]] * 3
+    trucks = spark.createDataFrame([(1, "A", 7, 1, False), (2, "B", 7, 2, False)], TRUCK_SCHEMA)
+    params = TripParams(chunk_ms=120_000)
+    cols = ["seq", "trip_start", "run_mileage", "run_max_speed", "run_delay"]
+
+    def scan_of(rows):
+        run = build_run(spark.createDataFrame(rows, PACKET_SCHEMA), trucks, params)
+        scanned = sorted(tuple(r) for r in run.scan.select(*cols).collect())
+        return scanned, sorted(tuple(r) for r in run.marked.select("seq", "late").collect())
+
+    once, once_marked = scan_of(base)
+    many, many_marked = scan_of(copies)
+    assert many == once and len(once) == 7
+    assert many_marked == once_marked
+    assert [s for s, late in once_marked if late] == [4]
