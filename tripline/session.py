@@ -32,23 +32,25 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tripl
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster (`spark.checkpoint.dir`).
 
-    Jobs that cut lineage or keep streaming state write below it. When a
-    local-mode session names no folder (tests, a laptop), one is made under
-    the system temporary folder and recorded in the session so later calls
-    agree. A cluster session without the setting is an error: a folder local
-    to the driver machine is not visible to executors and is lost with it.
+    Jobs that cut lineage or keep streaming state write below it. The folder
+    named by the setting wins, then one set on the context with
+    `setCheckpointDir`. When a local-mode session has neither (tests, a
+    laptop), one is made under the system temporary folder and set on the
+    context so later calls agree. A cluster session without the setting is an
+    error: a folder local to the driver machine is not visible to executors
+    and is lost with it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         import tempfile
 
         root = tempfile.mkdtemp(prefix="tripline-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
+    return spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
