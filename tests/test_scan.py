@@ -91,3 +91,23 @@ def test_heavily_redelivered_packet_counts_once(spark):
     assert many == once and len(once) == 7
     assert many_marked == once_marked
     assert [s for s, late in once_marked if late] == [4]
+
+
+def test_emission_log_equals_model(spark, odd_base, replay):
+    """Idle ticks and gap closes: the same emissions as the sequential replay."""
+    from tripline.operators import trips
+
+    _, _, emissions, _ = replay
+    run = run_from_folder(spark, odd_base, TripParams(chunk_ms=60_000))
+    log = trips.trip_emission_log(run.scan, run.fleet, run.params)
+    got = sorted(
+        (r.vin, int(r.start_obd_timestamp), r.kind, int(r.emitted_ms), int(r.seq), int(r.stop_obd_timestamp))
+        for r in log.collect()
+    )
+    want = sorted(
+        (e["vin"], int(e["trip_start"]), e["kind"], int(e["emitted_ms"]), int(e["eseq"]), int(e["stop"]))
+        for e in emissions.to_dict("records")
+    )
+    assert got == want
+    ranks = sorted((r.vin, int(r.start_obd_timestamp), int(r.emit_rank)) for r in log.collect())
+    assert len(set(ranks)) == len(ranks)

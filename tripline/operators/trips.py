@@ -131,38 +131,31 @@ def trip_emission_log(scan: DataFrame, fleet: DataFrame, params: TripParams) ->
     """Every emission, gap closes and idle ticks, numbered per trip in emission
     order (time, idle before gap, seq). The number is the count of the trip's
     emissions before the packet plus the index within the packet, so no
-    per-trip sort is needed."""
-    ticks = trip_idle_ticks(scan, params).select(
-        *TRIP_KEY,
-        F.lit("idle").alias("kind"),
-        F.col("tick_ms").alias("emitted_ms"),
-        "seq",
-        (F.col("emits_before") + F.col("i")).cast("int").alias("emit_rank"),
-        "end_obd_timestamp",
-        "stop_obd_timestamp",
-        "mileage",
-        "max_speed",
-        "delay_time",
-    )
-    gaps = scan.where(F.col("next_new_trip")).select(
+    per-trip sort is needed.
+
+    One pass over the scan: a packet row expands into its idle ticks
+    (i = 1..n_ticks) and, when the vehicle's next packet starts a new trip,
+    the gap close of its trip (i = n_ticks + 1).
+    """
+    n_ticks = F.coalesce(F.col("n_ticks"), F.lit(0).cast("bigint"))
+    gap_after = F.coalesce(F.col("next_new_trip"), F.lit(False))
+    last = n_ticks + F.when(gap_after, F.lit(1).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+    rows = scan.where(last >= 1).withColumn("i", F.explode(F.sequence(F.lit(1).cast("bigint"), last)))
+    is_gap = F.col("i") > n_ticks
+    tick_ms = F.col("arrival_ms") + F.col("i") * F.lit(int(params.idle_ms))
+    log = rows.select(
         "vin",
         F.col("trip_start").alias("start_obd_timestamp"),
-        F.lit("gap").alias("kind"),
-        F.col("next_arrival_ms").alias("emitted_ms"),
-        F.col("seq").alias("_seq_self"),
-        (F.col("emits_before") + F.col("n_ticks") + 1).cast("int").alias("emit_rank"),
+        F.when(is_gap, F.lit("gap")).otherwise(F.lit("idle")).alias("kind"),
+        F.when(is_gap, F.col("next_arrival_ms")).otherwise(tick_ms).alias("emitted_ms"),
+        F.when(is_gap, F.col("next_seq")).otherwise(F.col("seq")).alias("seq"),
+        (F.col("emits_before") + F.col("i")).cast("int").alias("emit_rank"),
         F.col("obd_time").alias("end_obd_timestamp"),
-        F.col("next_obd_time").alias("stop_obd_timestamp"),
+        F.when(is_gap, F.col("next_obd_time")).otherwise(tick_ms).alias("stop_obd_timestamp"),
         F.col("run_mileage").alias("mileage"),
         F.col("run_max_speed").alias("max_speed"),
         F.col("run_delay").alias("delay_time"),
-        F.col("next_seq"),
-    )
-    gaps = gaps.select(
-        *TRIP_KEY, "kind", "emitted_ms", F.col("next_seq").alias("seq"), "emit_rank",
-        "end_obd_timestamp", "stop_obd_timestamp", "mileage", "max_speed", "delay_time",
     )
-    log = ticks.unionByName(gaps)
     return log.join(fleet, "vin", "left").select(
         *TRIP_KEY, "kind", "emitted_ms", "seq", "emit_rank", "end_obd_timestamp",
         "stop_obd_timestamp", "mileage", "max_speed", "delay_time",
