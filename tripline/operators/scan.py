@@ -106,7 +106,7 @@ def _vehicle_window() -> Window:
 
 
 def mark_late(fleet_packets: DataFrame, params: TripParams) -> DataFrame:
-    """Round 1: flag late packets.
+    """First carry round: flag late packets.
 
     Input: decoded packets of fleet vehicles (redelivered copies may still be
     present). Output: one row per `seq` with `arrival_ms`, `chunk`, `pmax`
@@ -150,7 +150,7 @@ def _struct_or_null(cond: Column, **fields: Column) -> Column:
 
 
 def scan_trips(marked: DataFrame, params: TripParams, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Round 2: trip membership and running measures of every accepted packet.
+    """Second carry round: trip membership and running measures of every accepted packet.
 
     Input: output of `mark_late` (plus `max_oil`, `max_urea` when consumption
     is on). Output, one row per accepted packet:
