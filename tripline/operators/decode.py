@@ -148,7 +148,9 @@ def to_decoded(df: DataFrame) -> DataFrame:
 
 def decoded_rows(packets: DataFrame, as_of_ms: int, code: str = TRIP_EVENT_CODE) -> DataFrame:
     """Decoded packets, copies of a `seq` not yet removed (narrow transformations only)."""
-    return to_decoded(rows_where(classified(packets, as_of_ms, code), F.col("reason").isNull()))
+    # Only the decoded columns pass the split; the raw payload stays behind.
+    c = classified(packets, as_of_ms, code).drop("data", "event_code", "shard_id", "status")
+    return to_decoded(rows_where(c, F.col("reason").isNull()))
 
 
 def packet_projection(packets: DataFrame, as_of_ms: int, code: str = TRIP_EVENT_CODE) -> DataFrame:
