@@ -14,7 +14,7 @@ Steps:
    partition's signatures. The partitioning depends on the size band; bands
    overlap so that any two similar sets share one.
 4. Sets with a common signature are candidates. In a large group every member
-   is compared with the group's most central members instead of with all.
+   is compared with the group's most central member instead of with all.
 5. Candidates are compared exactly, and the links joined into components.
 """
 
@@ -60,7 +60,9 @@ def named_sets(docs: DataFrame) -> DataFrame:
 
 
 def shared_shingles(docs: DataFrame) -> DataFrame:
-    """The sets that may have a similar partner: `set_id`, `size`, their shared `shingles` (packed) and how `common` these are."""
+    """The sets that may have a similar partner: `set_id`, `size`, their shared `shingles` (packed) and how `common` these are.
+
+    Blocks of shingles report packed rows to blocks of sets, where each set is put together."""
     blocks = block_count(docs.sparkSession)
     least, whole = LEAST_SHARE
 
@@ -95,24 +97,31 @@ def shared_shingles(docs: DataFrame) -> DataFrame:
         sharing[order] = np.repeat(together, together)
         kept = sharing > 1
         owner, shingles, sharing = owner[kept], shingles[kept], sharing[kept]
-        owners, at, counts = np.unique(owner, return_index=True, return_counts=True)
+        rows = []
+        for part, at in dealt(names[owner] % blocks, blocks):
+            owners, counts = np.unique(owner[at], return_counts=True)
+            rows.append((part, names[owners].tobytes(), sizes[owners].tobytes(), counts.astype(np.uint32).tobytes(), shingles[at].tobytes(), sharing[at].astype(np.uint32).tobytes()))
+        return pd.DataFrame(rows, columns=["part", "sets", "sizes", "counts", "shingles", "sharing"])
+
+    def whole_sets(group: pd.DataFrame) -> pd.DataFrame:
+        names, at = np.unique(unpacked(group["sets"], np.int64), return_inverse=True)
+        sizes = np.zeros(len(names), np.int64)
+        sizes[at] = unpacked(group["sizes"], np.uint32)
+        owner = np.repeat(at, unpacked(group["counts"], np.uint32))
+        found = np.bincount(owner, minlength=len(names))
+        common = np.bincount(owner, np.log(unpacked(group["sharing"], np.uint32)), len(names)) / sizes
+        shingles = unpacked(group["shingles"], np.uint64)[np.argsort(owner, kind="stable")]
+        ends = np.cumsum(found)
+        kept = np.flatnonzero(found * whole >= sizes * least)
         return pd.DataFrame(
-            {"set_id": names[owners], "size": sizes[owners].astype(np.int64), "n": counts,
-             "common": np.add.reduceat(np.log(sharing), at) if len(at) else [],
-             "shingles": [shingles[a : a + c].tobytes() for a, c in zip(at, counts)]}
+            {"set_id": names[kept], "size": sizes[kept], "common": common[kept],
+             "shingles": [shingles[ends[i] - found[i] : ends[i]].tobytes() for i in kept]}
         )
 
     schema = "block int, sets binary, sizes binary, counts binary, shingles binary"
-    found = (
-        docs.select("text").mapInPandas(deal, schema).groupBy("block")
-        .applyInPandas(shared, "set_id bigint, size bigint, n bigint, common double, shingles binary")
-    )
-    return (
-        found.groupBy("set_id")
-        .agg(F.first("size").alias("size"), F.sum("n").alias("n"), F.sum("common").alias("common"), F.collect_list("shingles").alias("shingles"))
-        .where(F.col("n") * whole >= F.col("size") * least)
-        .select("set_id", "size", (F.col("common") / F.col("size")).alias("common"), "shingles")
-    )
+    found = docs.select("text").mapInPandas(deal, schema).groupBy("block")
+    by_set = found.applyInPandas(shared, "part int, sets binary, sizes binary, counts binary, shingles binary, sharing binary")
+    return by_set.groupBy("part").applyInPandas(whole_sets, "set_id bigint, size bigint, common double, shingles binary")
 
 
 def mixed(values: np.ndarray, salt: int) -> np.ndarray:
@@ -149,18 +158,19 @@ def signatures(shingles: np.ndarray, size: int) -> np.ndarray:
     return np.concatenate(out)
 
 
-def candidate_pairs(sets: DataFrame, centres: int = 3) -> DataFrame:
-    """Pairs (`a`, `b`) of sets with a common signature; in a group of more than `centres` + 1 sets, each with its centres.
+def candidate_pairs(sets: DataFrame, small_group: int = 4) -> DataFrame:
+    """Pairs (`a`, `b`) of sets with a common signature; in a group of more than `small_group` sets, each with the centre.
 
-    Central sets are those whose shingles are the most common ones: of a group
-    of edited copies, the least edited."""
+    The centre is the set whose shingles are the most common ones: of a group
+    of edited copies, the least edited. A set has many signatures and so meets
+    the centres of many groups."""
     blocks = block_count(sets.sparkSession)
 
     def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for start in range(0, len(frame), 1000):
                 part = frame.iloc[start : start + 1000]
-                found = [signatures(unpacked(s, np.uint64), int(n)) for s, n in zip(part["shingles"], part["size"])]
+                found = [signatures(np.frombuffer(s, np.uint64), int(n)) for s, n in zip(part["shingles"], part["size"])]
                 values, owner = np.concatenate(found), np.repeat(np.arange(len(part)), [len(x) for x in found])
                 names, common = part["set_id"].to_numpy(np.int64), part["common"].to_numpy(np.float64)
                 rows = []
@@ -179,16 +189,23 @@ def candidate_pairs(sets: DataFrame, centres: int = 3) -> DataFrame:
         values, owner = values[order], owner[order]
         starts = np.concatenate([[True], values[1:] != values[:-1]])
         begin = np.maximum.accumulate(np.where(starts, np.arange(len(values)), 0))
+        total = np.bincount(begin, minlength=len(values))[begin]
         found = []
-        for centre in range(centres):
-            at = np.flatnonzero(np.arange(len(values)) - begin > centre)
+        for centre in range(small_group - 1):
+            at = np.flatnonzero((np.arange(len(values)) - begin > centre) & ((centre == 0) | (total <= small_group)))
             found.append(np.stack([names[owner[begin[at] + centre]], names[owner[at]]], axis=1))
         both = np.unique(np.concatenate(found), axis=0) if len(values) else np.zeros((0, 2), np.int64)
-        both = both[both[:, 0] != both[:, 1]]
-        return pd.DataFrame({"a": both.min(axis=1), "b": both.max(axis=1)})
+        rows = [(part, both[at].tobytes()) for part, at in dealt(both.sum(axis=1) % blocks, blocks)]
+        return pd.DataFrame(rows, columns=["part", "pairs"])
+
+    def distinct_pairs(group: pd.DataFrame) -> pd.DataFrame:
+        both = np.sort(unpacked(group["pairs"], np.int64).reshape(-1, 2), axis=1)
+        both = np.unique(both[both[:, 0] != both[:, 1]], axis=0)
+        return pd.DataFrame({"a": both[:, 0], "b": both[:, 1]})
 
     schema = "block int, sets binary, common binary, counts binary, signatures binary"
-    return sets.mapInPandas(deal, schema).groupBy("block").applyInPandas(pairs, "a bigint, b bigint").distinct()
+    found = sets.mapInPandas(deal, schema).groupBy("block").applyInPandas(pairs, "part int, pairs binary")
+    return found.groupBy("part").applyInPandas(distinct_pairs, "a bigint, b bigint")
 
 
 def similar_pairs(sets: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -199,7 +216,7 @@ def similar_pairs(sets: DataFrame, pairs: DataFrame) -> DataFrame:
     def similar(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series) -> pd.Series:
         out = []
         for x, y, m, n in zip(a, b, size_a, size_b):
-            both = len(np.intersect1d(unpacked(x, np.uint64), unpacked(y, np.uint64), assume_unique=True))
+            both = len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True))
             out.append(whole * both >= least * (m + n - both))
         return pd.Series(out, dtype=bool)
 
@@ -241,10 +258,9 @@ def document_components(docs: DataFrame) -> DataFrame:
     words links with nothing; texts of under five words link if their words are
     the same. Rows with the same doc_id are treated as separate texts; a null id is
     never a component's id if there is another."""
-    named = named_sets(docs)
-    sets = shared_shingles(docs)
     checkpoint_root(docs.sparkSession)
-    sets = sets.checkpoint()
+    named = named_sets(docs).checkpoint()
+    sets = shared_shingles(docs).checkpoint()
     roots = components(similar_pairs(sets, candidate_pairs(sets)))
     least = named.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("least"))
     grouped = least.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
