@@ -28,7 +28,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripline.llm.words import WordHashes, block_count, dealt, finish, shingle_set, text_slices, unpacked, word_hashes
+from tripline.llm.words import (
+    WordHashes, block_count, dealt, finish, lengthened, shingle_set, shortened, text_slices, unpacked, word_hashes,
+)
 from tripline.session import checkpoint_root
 
 #: Two sets link when LEAST_SHARE[1] * intersection >= LEAST_SHARE[0] * union.
@@ -62,7 +64,9 @@ def named_sets(docs: DataFrame) -> DataFrame:
 def shared_shingles(docs: DataFrame) -> DataFrame:
     """The sets that may have a similar partner: `set_id`, `size`, their shared `shingles` (packed) and how `common` these are.
 
-    Blocks of shingles report packed rows to blocks of sets, where each set is put together."""
+    Blocks of shingles report packed rows to blocks of sets, where each set is
+    put together. Within its block a shingle is named by 40 bits of its hash; two
+    different ones of a pair of sets are mixed up in about 1 of 10^8 pairs."""
     blocks = block_count(docs.sparkSession)
     least, whole = LEAST_SHARE
 
@@ -78,12 +82,13 @@ def shared_shingles(docs: DataFrame) -> DataFrame:
             rows = []
             for block, at in dealt(shingles % np.uint64(blocks), blocks):
                 owners, counts = np.unique(owner[at], return_counts=True)
-                rows.append((block, names[owners].tobytes(), sizes[owners].tobytes(), counts.astype(np.uint32).tobytes(), shingles[at].tobytes()))
+                rows.append((block, names[owners].tobytes(), sizes[owners].tobytes(), counts.astype(np.uint32).tobytes(), shortened(shingles[at] // np.uint64(blocks))))
             yield pd.DataFrame(rows, columns=["block", "sets", "sizes", "counts", "shingles"])
 
-    def shared(group: pd.DataFrame) -> pd.DataFrame:
+    def shared(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         names, sizes = unpacked(group["sets"], np.int64), unpacked(group["sizes"], np.uint32)
-        counts, shingles = unpacked(group["counts"], np.uint32), unpacked(group["shingles"], np.uint64)
+        counts = unpacked(group["counts"], np.uint32)
+        shingles = lengthened(group["shingles"]) * np.uint64(blocks) + np.uint64(key[0])
         first = np.zeros(len(names), bool)  # a set met in several tasks counts once
         first[np.unique(names, return_index=True)[1]] = True
         owner = np.repeat(np.arange(len(names)), counts)

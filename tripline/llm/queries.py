@@ -80,12 +80,12 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
-            for doc_id, text, runs in zip(frame["doc_id"], frame["text"], frame["repeated_runs"]):
+            for doc_id, text, runs in zip(frame["doc_id"], frame["text"], frame["runs"]):
                 count, kept = substring_dedup.kept_words(text or "", runs)
                 rows.append((doc_id, count, count - len(kept), hashlib.sha256(b" ".join(kept)).hexdigest()))
             yield pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "kept_sha256"])
 
-    cut = substring_dedup.with_runs(documents(spark, base).select("doc_id", "text"))
+    cut = substring_dedup.with_runs(documents(spark, base).select("doc_id", "text")).select("doc.*", "runs")
     return cut.mapInPandas(run, "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string")
 
 

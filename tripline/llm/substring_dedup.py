@@ -146,12 +146,10 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
 
 
 def with_runs(docs: DataFrame) -> DataFrame:
-    """`docs` with the column `repeated_runs`, null where nothing is repeated."""
-    runs = repeated_runs(docs).select(F.col("at").alias("run_at"), F.col("key").alias("run_key"), F.col("runs").alias("repeated_runs"))
-    names = docs.columns
-    known = docs.select(F.struct("*").alias("doc"), "doc_id", "text")
-    joined = keyed(known).join(runs, (F.col("at") == F.col("run_at")) & (F.col("key") == F.col("run_key")), "left")
-    return joined.select(*[F.col("doc")[n].alias(n) for n in names], "repeated_runs")
+    """Every row of `docs` as the struct `doc`, with `runs`, which is null where nothing is repeated."""
+    found = repeated_runs(docs)
+    rows = keyed(docs.select("doc_id", "text", F.struct("*").alias("doc"))).select("at", "key", "doc")
+    return rows.join(found, ["at", "key"], "left").select("doc", "runs")
 
 
 def kept_words(text: str, runs: bytes | None) -> tuple[int, list[bytes]]:
@@ -183,4 +181,5 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             out.append(text)
         return pd.Series(out, dtype=object)
 
-    return with_runs(docs).withColumn("text", cut("text", "repeated_runs")).drop("repeated_runs")
+    cells = [cut("doc.text", "runs").alias(n) if n == "text" else F.col("doc")[n].alias(n) for n in docs.columns]
+    return with_runs(docs).select(*cells)

@@ -88,3 +88,16 @@ def dealt(block: np.ndarray, blocks: int) -> Iterator[tuple[int, np.ndarray]]:
 def unpacked(column: Iterable[bytes], dtype) -> np.ndarray:
     """The arrays packed in the cells of a column, one after another."""
     return np.frombuffer(b"".join(column), dtype)
+
+
+def shortened(values: np.ndarray) -> bytes:
+    """The low five bytes of each value."""
+    return np.ascontiguousarray(values, "<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+
+def lengthened(column: Iterable[bytes]) -> np.ndarray:
+    """The values packed by `shortened` in the cells of a column, one after another."""
+    low = np.frombuffer(b"".join(column), np.uint8).reshape(-1, 5)
+    out = np.zeros((len(low), 8), np.uint8)
+    out[:, :5] = low
+    return out.view("<u8").ravel().astype(np.uint64)
