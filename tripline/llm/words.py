@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import SparkSession
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 
 
 class WordHashes(dict):
@@ -28,7 +28,7 @@ class WordHashes(dict):
         return value
 
 
-def text_slices(frames: Iterable[pd.DataFrame], max_chars: int = 6_000_000) -> Iterator[pd.DataFrame]:
+def text_slices(frames: Iterable[pd.DataFrame], max_chars: int = 4_000_000) -> Iterator[pd.DataFrame]:
     """The rows of `frames` in slices of about `max_chars` characters of text; null texts become empty."""
     for frame in frames:
         if not len(frame):
