@@ -22,7 +22,7 @@ from tripline.params import FIFTEEN_MINUTES_MS, TRIP_EVENT_CODE
 from tripline.plans.batch import last_positions_of, series_caps
 from tripline.plans.reports import consumer_lag_of
 from tripline.session import new_work_dir
-from tripline.sources.tables import PACKET_SCHEMA, read_table, table_path
+from tripline.sources.tables import PACKET_SCHEMA, read_packets, read_table, table_path
 from tripline.streaming import trip_state
 from tripline.streaming.trip_state import OUTPUT_SCHEMA, TripStateProcessor
 
@@ -30,26 +30,34 @@ from tripline.streaming.trip_state import OUTPUT_SCHEMA, TripStateProcessor
 # installed: ship its module by value with the query.
 cloudpickle.register_pickle_by_value(trip_state)
 
+#: How far behind the newest arrival a packet may be read.
+DISORDER = "1 hour"
+
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def packet_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw packets as a stream from the parquet files of the folder `source`.
 
-    `source` may also name `<folder>/<file pattern>`: then only the files of
-    the folder matching the pattern are read (e.g. one table of a folder
-    that holds several).
+    `source` may also be a single file or `<folder>/<file pattern>`: then only
+    the matching files of the folder are read (e.g. one table of a folder that
+    holds several).
     """
     reader = spark.readStream.schema(PACKET_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    folder, _, pattern = source.rstrip("/").rpartition("/")
-    if pattern.endswith(".parquet") or "*" in pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-        return reader.parquet(folder)
+    folder, _, name = source.rstrip("/").rpartition("/")
+    if "*" in name or not _is_folder(spark, source):
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path of any file system that Spark reads is a folder; a missing path is an error."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+
+
 def _batch_writer(out_dir: str):
     def write(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
@@ -70,19 +78,25 @@ def _run(stream: DataFrame, sink, checkpoint: str) -> int | None:
     return max(ids) if ids else None
 
 
+def _start_output(spark: SparkSession, folder: str, schema) -> None:
+    """An empty first batch, so that a run without input has an output that can be read."""
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{folder}/batch=-1")
+
+
 def _read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(folder).drop("batch")
-    except Exception:
-        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder).drop("batch")
 
 
-def _unique_packets(stream: DataFrame) -> DataFrame:
-    """Drop redelivered copies of a seq with state bounded by the arrival watermark.
+def _unique_packets(packets: DataFrame) -> DataFrame:
+    """Drop redelivered copies of a seq.
 
-    Copies are identical, so they share `system_time`; once the watermark has
-    passed that time, a copy is late and dropped as well."""
-    return stream.withWatermark("system_time", "0 seconds").dropDuplicatesWithinWatermark(["seq"])
+    Shards are read side by side, so packets may come up to `DISORDER` of arrival
+    time behind the newest one. The watermark stands on a clock that runs ahead
+    by as much: it reaches the newest arrival at once, so timers on the arrival
+    clock are punctual, and only rows further behind are dropped as late. Copies
+    are identical and so share the arrival time by which their seq is forgotten."""
+    ahead = F.col("system_time") + F.expr(f"INTERVAL {DISORDER}")
+    return packets.withColumn("clock", ahead).withWatermark("clock", DISORDER).dropDuplicatesWithinWatermark(["seq"])
 
 
 # ---- decoding ------------------------------------------------------------------
@@ -92,8 +106,8 @@ def run_packet_decode(spark: SparkSession, source: str, out_dir: str, checkpoint
                       max_files_per_trigger: int | None = None) -> str:
     """Decode a packet stream into `decoded/` and `rejects/` (one row per seq)."""
     as_of = as_of_ms if as_of_ms is not None else _now_ms(spark)
-    stream = _unique_packets(packet_stream(spark, source, max_files_per_trigger))
-    rows = decode.classified(stream, as_of, TRIP_EVENT_CODE)
+    stream = packet_stream(spark, source, max_files_per_trigger)
+    rows = _unique_packets(decode.classified(stream, as_of, TRIP_EVENT_CODE)).drop("clock")
 
     def sink(df: DataFrame, batch_id: int) -> None:
         df.persist()
@@ -145,7 +159,7 @@ def trip_state_stream(
     """
     _set_state_store(spark)
     as_of = as_of_ms if as_of_ms is not None else _now_ms(spark)
-    dec = decode.decoded_rows(_unique_packets(stream), as_of)
+    dec = _unique_packets(decode.decoded_rows(stream, as_of))
     fl = fleet.fleet_dim(trucks)
     members = dec.join(fl, "vin")
     return members.groupBy("vin").transformWithStateInPandas(
@@ -153,7 +167,6 @@ def trip_state_stream(
         outputStructType=OUTPUT_SCHEMA,
         outputMode="Append",
         timeMode="EventTime",
-        eventTimeColumnName="system_time",
     )
 
 
@@ -171,6 +184,7 @@ def run_trip_stream(
     """Run the trip job over what `source` holds now; output in `out_dir/log`."""
     stream = packet_stream(spark, source, max_files_per_trigger)
     events = trip_state_stream(spark, stream, trucks, gap_ms, idle_ms, as_of_ms)
+    _start_output(spark, f"{out_dir}/log", OUTPUT_SCHEMA)
     _run(events, _batch_writer(f"{out_dir}/log"), checkpoint)
     return out_dir
 
@@ -207,6 +221,24 @@ def trip_route_stream(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{work}/trips")
 
 
+def trip_route_restart(spark: SparkSession, base: str, stop_after_seq: int | None = None) -> DataFrame:
+    """The trip table after the job was stopped midway and started again from its checkpoint.
+
+    Packets up to `stop_after_seq` (by default about half) lie in the source
+    folder for the first run; the rest are added before the second."""
+    packets = read_packets(spark, base)
+    if stop_after_seq is None:
+        stop_after_seq = packets.select(F.percentile_approx("seq", 0.5)).first()[0]
+    work = new_work_dir(spark, "trip-route-restart")
+    trucks = read_table(spark, base, "trucks")
+    for part in (F.col("seq") <= stop_after_seq, F.col("seq") > stop_after_seq):
+        packets.where(part).write.mode("append").parquet(f"{work}/source")
+        run_trip_stream(spark, f"{work}/source", trucks, f"{work}/out", f"{work}/ckpt")
+    return trip_table_of(emission_log_of(spark, f"{work}/out")).select(
+        "vin", "start_obd_timestamp", "end_obd_timestamp", "mileage", "max_speed", "delay_time", "truck_id", "run_time",
+    )
+
+
 def stream_trip_closed(spark: SparkSession, base: str) -> DataFrame:
     """Trips closed by the next trip of their vehicle, from the stream."""
     log = _stream_run(spark, base)
@@ -272,13 +304,8 @@ def _version_path(out_dir: str, batch_id: int) -> str:
     return f"{out_dir}/positions/v={batch_id:012d}"
 
 
-def _position_version(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame | None:
-    from pyspark.errors import AnalysisException
-
-    try:
-        return spark.read.parquet(_version_path(out_dir, batch_id))
-    except AnalysisException:
-        return None
+def _position_version(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame:
+    return spark.read.parquet(_version_path(out_dir, batch_id))
 
 
 def stream_vehicle_last_position(spark: SparkSession, base: str) -> DataFrame:
@@ -341,8 +368,8 @@ def run_config_refresh(spark: SparkSession, source: str, base: str, out_dir: str
     Run with a five-minute processing-time trigger, every batch sees the
     register and standards as they are at that moment."""
     as_of = as_of_ms if as_of_ms is not None else _now_ms(spark)
-    stream = _unique_packets(packet_stream(spark, source, max_files_per_trigger))
-    dec = decode.decoded_rows(stream, as_of)
+    stream = packet_stream(spark, source, max_files_per_trigger)
+    dec = _unique_packets(decode.decoded_rows(stream, as_of)).drop("clock")
 
     def sink(df: DataFrame, batch_id: int) -> None:
         s = df.sparkSession
