@@ -19,18 +19,15 @@ from tripline.params import (
     TEXT_SIGNALS,
 )
 
-_CORRUPT = "_corrupt"
-
 # Every signal is read as text first: a number sent as a JSON string would
 # otherwise turn into null under a numeric schema.
 PAYLOAD_SCHEMA = T.StructType(
     [T.StructField(SIGNAL_KEYS[name], T.StringType()) for name in NUMERIC_SIGNALS + TEXT_SIGNALS]
-    + [T.StructField(_CORRUPT, T.StringType())]
 )
 
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
+    "allowSingleQuotes": "false",
     # NaN / Infinity without quotes are not JSON; such payloads are bad_json.
     "allowNonNumericNumbers": "false",
 }
@@ -41,12 +38,16 @@ _DECIMAL = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 
 
 def parse_payload(data: Column) -> Column:
-    """Struct of the raw texts of the seven signal keys plus a corrupt marker.
+    """Struct of the raw texts of the seven signal keys; null if the payload is not one JSON object.
 
-    A repeated key yields its last value; nested objects and arrays come back
-    as their JSON text.
+    The parser stops at the end of the first value, so the payload is read as
+    the first of exactly two array elements: text after the object then breaks
+    the array or its length. A repeated key yields its last value; nested
+    objects and arrays come back as their JSON text.
     """
-    return F.from_json(data, PAYLOAD_SCHEMA, _JSON_OPTIONS)
+    pair = F.from_json(F.concat(F.lit("["), data, F.lit(",{}]")), T.ArrayType(PAYLOAD_SCHEMA), _JSON_OPTIONS)
+    whole = F.get(F.filter(F.array(pair), lambda x: F.size(x) == 2), F.lit(0))
+    return F.get(whole, F.lit(0))
 
 
 def numeric_text(raw: Column) -> Column:
@@ -88,17 +89,10 @@ def payload_status(data: Column, parsed: Column, texts: dict[str, Column]) -> Co
     for name in NUMERIC_SIGNALS:
         cond = numeric_signal_bad(parsed[SIGNAL_KEYS[name]], texts[name])
         bad_signal = cond if bad_signal is None else (bad_signal | cond)
-    trimmed = F.trim(data)
-    not_one_object = (
-        parsed.isNull()
-        | parsed[_CORRUPT].isNotNull()
-        | ~trimmed.startswith("{")
-        | ~trimmed.endswith("}")
-    )
     return (
         F.when(data.isNull(), "null_data")
         .when(data.isin("", "{}"), "empty")
-        .when(not_one_object, "bad_json")
+        .when(parsed.isNull(), "bad_json")
         .when(bad_signal, "bad_signal")
         .otherwise("ok")
     )

@@ -94,17 +94,12 @@ def lateness_by_vehicle(spark: SparkSession, base: str, as_of_ms: int | None = N
 
 def coverage(spark: SparkSession, base: str, as_of_ms: int | None = None) -> DataFrame:
     """Fleet vins that sent no decoded packet, and sending vins outside the fleet."""
-    dec = batch.decoded_packets(spark, base, as_of_ms)
+    sent = batch.decoded_packets(spark, base, as_of_ms).groupBy("vin").agg(F.count(F.lit(1)).alias("packets"))
     fl = batch.fleet_lookup(spark, base).select("vin")
-    silent = fl.join(dec.select("vin"), "vin", "left_anti").select(
+    silent = fl.join(sent, "vin", "left_anti").select(
         F.lit("silent_truck").alias("kind"), "vin", F.lit(0).cast("bigint").alias("packets")
     )
-    unknown = (
-        dec.join(fl, "vin", "left_anti")
-        .groupBy("vin")
-        .agg(F.count(F.lit(1)).alias("packets"))
-        .select(F.lit("unknown_vin").alias("kind"), "vin", "packets")
-    )
+    unknown = sent.join(fl, "vin", "left_anti").select(F.lit("unknown_vin").alias("kind"), "vin", "packets")
     return silent.unionByName(unknown)
 
 
@@ -202,17 +197,22 @@ def trip_duration_quantiles(spark: SparkSession, base: str, as_of_ms: int | None
 def consumer_lag_of(packets: DataFrame, offsets: DataFrame) -> DataFrame:
     """Pending rows, pending seqs, oldest pending and newest arrival per offset row."""
     o = offsets.select("offset_id", "subscription_id", "shard_id", "committed_seq")
-    p = packets.select("shard_id", "seq", "system_time")
-    j = o.join(p, "shard_id", "left")
-    pending = F.col("seq").isNotNull() & ((F.col("committed_seq") < 0) | (F.col("seq") > F.col("committed_seq")))
-    g = j.groupBy("offset_id", "subscription_id", "shard_id", "committed_seq").agg(
-        F.sum(F.when(pending, 1).otherwise(0)).cast("bigint").alias("pending_rows"),
-        F.countDistinct(F.when(pending, F.col("seq"))).alias("pending_seqs"),
-        F.min(F.when(pending, F.col("system_time"))).alias("oldest_pending"),
-        F.max("system_time").alias("newest"),
+    # The offsets are the small side: packets stay where they are read and are
+    # counted there before anything is shuffled.
+    p = packets.select("shard_id", "seq", "system_time").join(o.select("offset_id", "shard_id", "committed_seq"), "shard_id")
+    pending = (F.col("committed_seq") < 0) | (F.col("seq") > F.col("committed_seq"))
+    by_seq = p.groupBy("offset_id", F.when(pending, F.col("seq")).alias("seq")).agg(
+        F.sum(F.when(pending, 1).otherwise(0)).alias("rows"), F.min(F.when(pending, F.col("system_time"))).alias("oldest"), F.max("system_time").alias("newest")
+    )
+    g = by_seq.groupBy("offset_id").agg(
+        F.sum("rows").alias("pending_rows"), F.count("seq").alias("pending_seqs"),
+        F.min("oldest").alias("oldest_pending"), F.max("newest").alias("newest"),
+    )
+    none = F.lit(0).cast("bigint")
+    return o.join(g, "offset_id", "left").select(
+        *o.columns, F.coalesce("pending_rows", none).alias("pending_rows"), F.coalesce("pending_seqs", none).alias("pending_seqs"),
+        "oldest_pending", "newest", (F.unix_millis("newest") - F.unix_millis("oldest_pending")).alias("lag_ms"),
     )
-    lag = F.unix_millis(F.col("newest")) - F.unix_millis(F.col("oldest_pending"))
-    return g.withColumn("lag_ms", lag)
 
 
 def consumer_lag(spark: SparkSession, base: str) -> DataFrame:
