@@ -111,3 +111,28 @@ def test_payload_decoding_matches_model(spark):
         assert g.status == status, (p, g.status, status)
         for k, v in sig.items():
             assert getattr(g, k) == v, (p, k, getattr(g, k), v)
+
+
+def test_payload_is_one_json_object(spark):
+    from pyspark.sql import functions as F
+
+    from tripline.functions.signals import parse_payload
+
+    one = ['{"V015":1}', ' {"V015":2, "V015":1}\n', '\t{"V015":1,"X":[{"V015":5}]}', "{}"]
+    other = ['{"V015":1} {"V015":2}', '{"V015":1}}', "{'V015':1}", '{"V015":1},{}', '{"V015":1}],[{},{}', '[{"V015":1}]',
+             '{"V015":1', '{"V015":NaN}', "1", "x", " "]
+    table = spark.createDataFrame([(p,) for p in one + other], "data string")
+    got = {r["data"]: r["p"] for r in table.select("data", parse_payload(F.col("data")).alias("p")).collect()}
+    assert [got[p] and got[p]["V015"] for p in one] == ["1", "1", "1", None]
+    assert [p for p in other if got[p] is not None] == []
+
+
+def test_lag_and_coverage(spark):
+    from tripline.plans.reports import consumer_lag_of
+    from tripline.sources.tables import QUEUE_OFFSET_SCHEMA
+
+    packets = spark.createDataFrame([packet(1, T0), packet(2, T0 + 500), packet(2, T0 + 500), packet(3, T0 + 900)], PACKET_SCHEMA)
+    offsets = [(1, "a", 0, 1, None), (2, "b", 0, -1, None), (3, "a", 9, 5, None), (4, "c", 0, 3, None)]
+    got = {r[0]: (r["pending_rows"], r["pending_seqs"], r["lag_ms"]) for r in
+           consumer_lag_of(packets, spark.createDataFrame(offsets, QUEUE_OFFSET_SCHEMA)).collect()}
+    assert got == {1: (3, 2, 400), 2: (4, 3, 900), 3: (0, 0, None), 4: (0, 0, None)}

@@ -146,8 +146,3 @@ def packet_scan(spark: SparkSession, base: str, shard_id: int | None = None) ->
 def epoch_ms(col) -> "F.Column":
     """Whole epoch milliseconds of a timestamp (floored)."""
     return F.unix_millis(col)
-
-
-def max_arrival_ms(packets: DataFrame) -> "F.Column":
-    """Scalar subquery: the largest arrival time of the packet table in ms."""
-    return packets.select(F.max(epoch_ms(F.col("system_time")))).scalar()
