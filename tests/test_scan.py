@@ -1,5 +1,7 @@
 """The chunked trip scan against the sequential model, whatever the slice width."""
 
+import re
+
 import pytest
 
 import model
@@ -43,7 +45,9 @@ def test_one_shuffle_of_the_packet_rows(spark, small_base):
     run = run_from_folder(spark, small_base, TripParams())
     plan = run.scan._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
-    assert "hashpartitioning(vin" in plan
+    exchanges = re.findall(r"Exchange hashpartitioning\((.*?)\), ENSURE", plan)
+    assert any(re.match(r"vin#\d+, chunk#", e) for e in exchanges)
+    assert not any("seq#" in e for e in exchanges)  # copies are dropped in the slices, not by a shuffle of their own
 
 
 def test_heavily_redelivered_packet_counts_once(spark):

@@ -114,12 +114,8 @@ def mark_late(fleet_packets: DataFrame, params: TripParams) -> DataFrame:
     The newest device time over all earlier packets equals the newest over
     the earlier accepted ones, because a late packet is below it by definition.
     """
-    # Redelivered copies are identical rows. Combining identical rows first
-    # (a hash aggregate that runs partly inside each reading task) leaves at
-    # most one row per `seq` and task before the slice shuffle, so even a
-    # packet redelivered a huge number of times cannot load one slice task.
-    # The copy test below still drops copies that met in different tasks.
-    rows = with_chunks(fleet_packets.distinct(), params)
+    # Redelivered copies share vin and arrival, so they meet in one slice.
+    rows = with_chunks(fleet_packets, params)
     w = _slice_window()
     rows = rows.withColumn("_is_copy", F.coalesce(F.lag("seq").over(w) == F.col("seq"), F.lit(False)))
     rows = rows.withColumn("_local_pmax", F.max("obd_time").over(w.rowsBetween(_UNB, -1)))

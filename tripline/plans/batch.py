@@ -170,6 +170,9 @@ def packets_with_snapshot(spark: SparkSession, base: str, as_of_ms: int | None =
     )
 
 
+SNAPSHOTS_PER_RUN = 4096
+
+
 def snapshot_sizes(
     spark: SparkSession, base: str, from_ms: int | None = None, to_ms: int | None = None
 ) -> DataFrame:
@@ -196,9 +199,16 @@ def snapshot_sizes(
     minus = iv.where(F.col("to_ms").isNotNull()).select(first_index(F.col("to_ms")).alias("k"), F.lit(-1).alias("d"))
     deltas = plus.union(minus).where(F.col("k") < n).groupBy("k").agg(F.sum("d").alias("d"))
     ks = spark.range(n).withColumnRenamed("id", "k")
-    w = Window.orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
-    counts = ks.join(deltas, "k", "left").select(
-        "k", F.sum(F.coalesce(F.col("d"), F.lit(0))).over(w).cast("bigint").alias("fleet_rows")
+    # Running sums within runs of snapshots, on top of what all earlier runs add
+    # up to; only one row per run passes the window over everything.
+    run = F.floor(F.col("k") / SNAPSHOTS_PER_RUN).alias("run")
+    before = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    totals = deltas.groupBy(run).agg(F.sum("d").alias("total"))
+    runs = ks.where(F.col("k") % SNAPSHOTS_PER_RUN == 0).select(run).join(totals, "run", "left")
+    carried = runs.select("run", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("carried"))
+    w = Window.partitionBy("run").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
+    counts = ks.join(deltas, "k", "left").select("k", run, F.coalesce("d", F.lit(0)).alias("d")).join(carried, "run").select(
+        "k", (F.sum("d").over(w) + F.col("carried")).cast("bigint").alias("fleet_rows")
     )
     series_rows = series_caps(spark, base).count()
     battery_rows = battery_caps(spark, base).count()

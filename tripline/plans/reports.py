@@ -298,7 +298,8 @@ def register_log_check(spark: SparkSession, base: str) -> DataFrame:
 
 def resent_packets(spark: SparkSession, base: str) -> DataFrame:
     """Contents sent under two or more distinct seq numbers, with their arrival spread."""
-    p = read_packets(spark, base)
+    # A digest stands for the payload, so the shuffle does not carry the text.
+    p = read_packets(spark, base).withColumn("data", F.sha2("data", 256))
     content = ["event_code", "pkg_ts", "veh_series", "vin", "data"]
     g = p.groupBy(*content).agg(
         F.countDistinct("seq").alias("copies"),

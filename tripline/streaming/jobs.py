@@ -65,12 +65,15 @@ def _batch_writer(out_dir: str):
     return write
 
 
-def _run(stream: DataFrame, sink, checkpoint: str) -> int | None:
-    """Run until the available input is consumed; returns the last batch id, if any."""
+def _run(stream: DataFrame, sink, checkpoint: str, every: str | None = None) -> int | None:
+    """Run until the available input is consumed, or with `every` (such as '1 minute') until stopped.
+
+    Returns the last batch id, if any."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
     q = (
         stream.writeStream.foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
     q.awaitTermination()
@@ -180,12 +183,13 @@ def run_trip_stream(
     gap_ms: int = FIFTEEN_MINUTES_MS,
     idle_ms: int = FIFTEEN_MINUTES_MS,
     as_of_ms: int | None = None,
+    every: str | None = None,
 ) -> str:
-    """Run the trip job over what `source` holds now; output in `out_dir/log`."""
+    """Run the trip job over what `source` holds now, or with `every` until stopped; output in `out_dir/log`."""
     stream = packet_stream(spark, source, max_files_per_trigger)
     events = trip_state_stream(spark, stream, trucks, gap_ms, idle_ms, as_of_ms)
     _start_output(spark, f"{out_dir}/log", OUTPUT_SCHEMA)
-    _run(events, _batch_writer(f"{out_dir}/log"), checkpoint)
+    _run(events, _batch_writer(f"{out_dir}/log"), checkpoint, every)
     return out_dir
 
 
