@@ -24,7 +24,7 @@ COMMON_WORDS = {
     "fr": ("de", "la", "le", "et", "les", "des", "en", "un"),
     "es": ("de", "la", "que", "el", "en", "y", "a", "los"),
 }
-#: Share of all words that common words have in running text, and in how many of them that share may lie at least.
+#: Share of all words that a language's common words have in running text.
 COMMON_SHARE = 0.25
 
 
@@ -102,7 +102,7 @@ def measured(docs: DataFrame) -> DataFrame:
     )
 
 
-def judged(docs: DataFrame, farthest: float = 0.21, farthest_words: float = 0.6, least_words: int = 50) -> DataFrame:
+def judged(docs: DataFrame, farthest: float = 0.22, farthest_words: float = 0.6, least_words: int = 50) -> DataFrame:
     """Every text's counts, its two distances and the verdict `kept`.
 
     `class_distance` compares character classes; `word_distance` compares the
