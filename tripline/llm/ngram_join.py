@@ -16,6 +16,9 @@ Steps:
 4. Sets with a common signature are candidates. In a large group every member
    is compared with the group's most central member instead of with all.
 5. Candidates are compared exactly, and the links joined into components.
+6. Large groups may leave similar sets in different components. Two similar
+   sets share one of their rarest shingles, so sets of different components that
+   do are compared too, and components with such a link become one.
 """
 
 from __future__ import annotations
@@ -62,7 +65,7 @@ def named_sets(docs: DataFrame) -> DataFrame:
 
 
 def shared_shingles(docs: DataFrame) -> DataFrame:
-    """The sets that may have a similar partner: `set_id`, `size`, their shared `shingles` (packed) and how `common` these are.
+    """The sets that may have a similar partner: `set_id`, `size`, their shared `shingles` (packed, the rarest first) and how `common` these are.
 
     Blocks of shingles report packed rows to blocks of sets, where each set is
     put together. Within its block a shingle is named by 40 bits of its hash; two
@@ -115,7 +118,8 @@ def shared_shingles(docs: DataFrame) -> DataFrame:
         owner = np.repeat(at, unpacked(group["counts"], np.uint32))
         found = np.bincount(owner, minlength=len(names))
         common = np.bincount(owner, np.log(unpacked(group["sharing"], np.uint32)), len(names)) / sizes
-        shingles = unpacked(group["shingles"], np.uint64)[np.argsort(owner, kind="stable")]
+        shingles, sharing = unpacked(group["shingles"], np.uint64), unpacked(group["sharing"], np.uint32)
+        shingles = shingles[np.lexsort((shingles, sharing, owner))]
         ends = np.cumsum(found)
         kept = np.flatnonzero(found * whole >= sizes * least)
         return pd.DataFrame(
@@ -163,6 +167,24 @@ def signatures(shingles: np.ndarray, size: int) -> np.ndarray:
     return np.concatenate(out)
 
 
+def packed_pairs(found: list[np.ndarray], blocks: int) -> pd.DataFrame:
+    """The distinct pairs of names in `found`, lesser name first, dealt into `blocks` parts."""
+    both = np.sort(np.concatenate([np.zeros((0, 2), np.int64), *found]), axis=1)
+    both = np.unique(both[both[:, 0] != both[:, 1]], axis=0)
+    rows = [(part, both[at].tobytes()) for part, at in dealt(both.sum(axis=1) % blocks, blocks)]
+    return pd.DataFrame(rows, columns=["part", "pairs"])
+
+
+def distinct_pairs(packed: DataFrame) -> DataFrame:
+    """Each pair (`a`, `b`) once, from rows made by `packed_pairs`."""
+
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        both = np.unique(unpacked(group["pairs"], np.int64).reshape(-1, 2), axis=0)
+        return pd.DataFrame({"a": both[:, 0], "b": both[:, 1]})
+
+    return packed.groupBy("part").applyInPandas(run, "a bigint, b bigint")
+
+
 def candidate_pairs(sets: DataFrame, small_group: int = 4) -> DataFrame:
     """Pairs (`a`, `b`) of sets with a common signature; in a group of more than `small_group` sets, each with the centre.
 
@@ -199,18 +221,68 @@ def candidate_pairs(sets: DataFrame, small_group: int = 4) -> DataFrame:
         for centre in range(small_group - 1):
             at = np.flatnonzero((np.arange(len(values)) - begin > centre) & ((centre == 0) | (total <= small_group)))
             found.append(np.stack([names[owner[begin[at] + centre]], names[owner[at]]], axis=1))
-        both = np.unique(np.concatenate(found), axis=0) if len(values) else np.zeros((0, 2), np.int64)
-        rows = [(part, both[at].tobytes()) for part, at in dealt(both.sum(axis=1) % blocks, blocks)]
-        return pd.DataFrame(rows, columns=["part", "pairs"])
-
-    def distinct_pairs(group: pd.DataFrame) -> pd.DataFrame:
-        both = np.sort(unpacked(group["pairs"], np.int64).reshape(-1, 2), axis=1)
-        both = np.unique(both[both[:, 0] != both[:, 1]], axis=0)
-        return pd.DataFrame({"a": both[:, 0], "b": both[:, 1]})
+        return packed_pairs(found, blocks)
 
     schema = "block int, sets binary, common binary, counts binary, signatures binary"
-    found = sets.mapInPandas(deal, schema).groupBy("block").applyInPandas(pairs, "part int, pairs binary")
-    return found.groupBy("part").applyInPandas(distinct_pairs, "a bigint, b bigint")
+    return distinct_pairs(sets.mapInPandas(deal, schema).groupBy("block").applyInPandas(pairs, "part int, pairs binary"))
+
+
+def separated_pairs(sets: DataFrame, rooted: DataFrame) -> DataFrame:
+    """Pairs (`a`, `b`) of sets that may be similar although their roots (`set_id`, `root`) differ.
+
+    A set of n shingles has at least 75% of n in common with any similar one, so
+    the first they share, in order of rarity, is among the rarest quarter of both.
+    What follows it in each set must still suffice for the whole intersection.
+    A group whose members all have one root, such as thousands of copies, gives
+    no pair; in others only members outside the most frequent root are compared
+    with the rest."""
+    least, whole = LEAST_SHARE
+    blocks = block_count(sets.sparkSession)
+    pair_cells = 4_000_000
+
+    def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for start in range(0, len(frame), 1000):
+                part = frame.iloc[start : start + 1000]
+                names, roots = part["set_id"].to_numpy(np.int64), part["root"].to_numpy(np.int64)
+                sizes, found = part["size"].to_numpy(np.uint32), part["found"].to_numpy(np.int64)
+                used = np.array([len(s) // 8 for s in part["rarest"]])
+                values, owner = unpacked(part["rarest"], np.uint64), np.repeat(np.arange(len(part)), used)
+                place = np.arange(len(values)) - np.repeat(np.cumsum(used) - used, used)
+                left = (found[owner] - place).astype(np.uint32)
+                rows = []
+                for block, at in dealt(values % np.uint64(blocks), blocks):
+                    who = owner[at]
+                    rows.append((block, names[who].tobytes(), roots[who].tobytes(), sizes[who].tobytes(), left[at].tobytes(), values[at].tobytes()))
+                yield pd.DataFrame(rows, columns=["block", "sets", "roots", "sizes", "left", "shingles"])
+
+    def pairs(group: pd.DataFrame) -> pd.DataFrame:
+        values, roots = unpacked(group["shingles"], np.uint64), unpacked(group["roots"], np.int64)
+        order = np.lexsort((roots, values))
+        values, roots, names = values[order], roots[order], unpacked(group["sets"], np.int64)[order]
+        sizes, left = (unpacked(group[c], np.uint32)[order].astype(np.int64) for c in ("sizes", "left"))
+        cuts = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1], [True]]))
+        found = []
+        for a, b in zip(cuts, cuts[1:]):
+            if roots[a] == roots[b - 1]:
+                continue
+            kinds, counts = np.unique(roots[a:b], return_counts=True)
+            strays = a + np.flatnonzero(roots[a:b] != kinds[counts.argmax()])
+            step = max(1, pair_cells // (b - a))
+            for some in (strays[i : i + step, None] for i in range(0, len(strays), step)):
+                enough = np.minimum(left[some], left[a:b]) * (whole + least) >= least * (sizes[some] + sizes[a:b])
+                x, y = np.nonzero(enough & (roots[some] != roots[a:b]))
+                found.append(np.stack([names[some[x, 0]], names[a + y]], axis=1))
+        return packed_pairs(found, blocks)
+
+    found = F.length("shingles") / 8
+    rarest = sets.select(
+        "set_id", "size", found.cast("bigint").alias("found"),
+        F.expr(f"substring(shingles, 1, cast(length(shingles) - 8 * ceil(size * {least} / {whole}) + 8 as int))").alias("rarest"),
+    )
+    schema = "block int, sets binary, roots binary, sizes binary, left binary, shingles binary"
+    dealt_rows = rarest.join(rooted, "set_id").mapInPandas(deal, schema)
+    return distinct_pairs(dealt_rows.groupBy("block").applyInPandas(pairs, "part int, pairs binary"))
 
 
 def similar_pairs(sets: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -256,6 +328,18 @@ def components(links: DataFrame) -> DataFrame:
         roots = after.select("node", "root")
 
 
+def set_roots(sets: DataFrame) -> DataFrame:
+    """`set_id` and `root` of every set that may have a similar partner; sets connected by links have one root."""
+    near = components(similar_pairs(sets, candidate_pairs(sets))).withColumnRenamed("node", "set_id")
+    rooted = sets.select("set_id").join(near, "set_id", "left").select("set_id", F.coalesce("root", "set_id").alias("root")).checkpoint()
+    links = similar_pairs(sets, separated_pairs(sets, rooted))
+    for side in ("a", "b"):
+        links = links.join(rooted.select(F.col("set_id").alias(side), F.col("root").alias(f"root_{side}")), side)
+    wider = components(links.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+    wider = wider.select(F.col("node").alias("root"), F.col("root").alias("top"))
+    return rooted.join(wider, "root", "left").select("set_id", F.coalesce("top", "root").alias("root"))
+
+
 def document_components(docs: DataFrame) -> DataFrame:
     """`doc_id`, `n_shingles` and `component_id` of every document.
 
@@ -266,9 +350,8 @@ def document_components(docs: DataFrame) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     named = named_sets(docs).checkpoint()
     sets = shared_shingles(docs).checkpoint()
-    roots = components(similar_pairs(sets, candidate_pairs(sets)))
     least = named.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("least"))
-    grouped = least.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    grouped = least.join(set_roots(sets), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     groups = grouped.groupBy("root").agg(F.min("least").alias("component_id"))
     of = grouped.join(groups, "root").select("set_id", "component_id")
     return named.join(of, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
