@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = [
@@ -24,6 +25,10 @@ def duck(base: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, dict):
+        v = tuple(v.values())
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, pd.Timestamp):
@@ -36,17 +41,12 @@ def _norm(v):
         return int(v)
     if isinstance(v, float):
         return round(v, 6)
-    try:
-        import numpy as np
-
-        if isinstance(v, np.integer):
-            return int(v)
-        if isinstance(v, np.floating):
-            return None if np.isnan(v) else round(float(v), 6)
-        if isinstance(v, np.bool_):
-            return bool(v)
-    except ImportError:
-        pass
+    if isinstance(v, np.integer):
+        return int(v)
+    if isinstance(v, np.floating):
+        return None if np.isnan(v) else round(float(v), 6)
+    if isinstance(v, np.bool_):
+        return bool(v)
     return v
 
 

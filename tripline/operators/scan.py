@@ -145,11 +145,14 @@ def _struct_or_null(cond: Column, **fields: Column) -> Column:
     return F.when(cond, F.struct(*[c.alias(k) for k, c in fields.items()]))
 
 
-def scan_trips(marked: DataFrame, params: TripParams, keep: tuple[str, ...] = ()) -> DataFrame:
+def scan_trips(
+    marked: DataFrame, params: TripParams, keep: tuple[str, ...] = (), continues: Column | None = None
+) -> DataFrame:
     """Second carry round: trip membership and running measures of every accepted packet.
 
     Input: output of `mark_late` (plus `max_oil`, `max_urea` when consumption
-    is on). Output, one row per accepted packet:
+    is on). Rows for which `continues` holds never open a trip, however long the
+    silence before them. Output, one row per accepted packet:
       seq, vin, chunk, arrival_ms, system_time, obd_time, series, lng, lat,
       speed, trip_start, new_trip, pos (1-based position in the trip),
       run_mileage, run_max_speed, run_delay [, run_oil, run_urea, run_power]
@@ -159,9 +162,10 @@ def scan_trips(marked: DataFrame, params: TripParams, keep: tuple[str, ...] = ()
     """
     rds = readings(params)
     acc = marked.where(~F.col("late"))
-    acc = acc.withColumn(
-        "new_trip", F.col("pmax").isNull() | (F.col("obd_time") > F.col("pmax") + F.lit(params.gap_ms))
-    )
+    after_gap = F.col("obd_time") > F.col("pmax") + F.lit(params.gap_ms)
+    if continues is not None:
+        after_gap = after_gap & ~continues
+    acc = acc.withColumn("new_trip", F.col("pmax").isNull() | after_gap)
     w = _slice_window()
     wp = w.rowsBetween(_UNB, -1)
     wc = w.rowsBetween(_UNB, 0)

@@ -48,16 +48,16 @@ def _last_state(consumption: bool) -> Column:
     )
 
 
-def trip_state(scan: DataFrame, consumption: bool = False) -> DataFrame:
-    """One row per trip: start point, end point, measures over all its packets."""
+def trip_state(scan: DataFrame, consumption: bool = False, more: tuple[Column, ...] = ()) -> DataFrame:
+    """One row per trip: start point, end point, measures over all its packets, and the aggregates `more`."""
     first = F.min_by(
         F.struct(F.col("lng").alias("start_lng"), F.col("lat").alias("start_lat"), F.col("series")),
         F.col("seq"),
     )
     g = scan.groupBy("vin", "trip_start").agg(
-        first.alias("f"), _last_state(consumption).alias("l"), F.count(F.lit(1)).alias("packets")
+        first.alias("f"), _last_state(consumption).alias("l"), F.count(F.lit(1)).alias("packets"), *more
     )
-    return _trip_key(g.select("vin", "trip_start", "f.*", "l.*", "packets"))
+    return _trip_key(g.select("f.*", "l.*", *[c for c in g.columns if c not in ("f", "l")]))
 
 
 def trip_summary(scan: DataFrame) -> DataFrame:
@@ -79,6 +79,15 @@ def trip_endpoints(scan: DataFrame) -> DataFrame:
     )
 
 
+def trip_tracks(scan: DataFrame) -> DataFrame:
+    """The positions of each trip in order of arrival; packets without both coordinates have none."""
+    known = F.col("lng").isNotNull() & F.col("lat").isNotNull()
+    position = F.struct("seq", "obd_time", "lng", "lat", "speed")
+    g = scan.groupBy("vin", "trip_start").agg(F.array_sort(F.collect_list(F.when(known, position))).alias("p"))
+    track = F.transform("p", lambda x: F.struct(x["obd_time"].alias("obd_time"), x["lng"].alias("lng"), x["lat"].alias("lat"), x["speed"].alias("speed")))
+    return _trip_key(g).select(*TRIP_KEY, F.size("p").cast("bigint").alias("points"), track.alias("track"))
+
+
 def trip_closed(scan: DataFrame) -> DataFrame:
     """Trips closed by the vehicle's next trip.
 

@@ -329,6 +329,11 @@ def closed_trips(spark: SparkSession, base: str, as_of_ms: int | None = None) ->
     return trips.trip_closed(run_from_folder(spark, base, _params(as_of_ms)).scan)
 
 
+def trip_routes(spark: SparkSession, base: str, as_of_ms: int | None = None) -> DataFrame:
+    """Each trip's driven route as an ordered list of positions, for drawing on a map."""
+    return trips.trip_tracks(run_from_folder(spark, base, _params(as_of_ms)).scan)
+
+
 def idle_ticks(
     spark: SparkSession, base: str, as_of_ms: int | None = None, idle_ms: int = FIFTEEN_MINUTES_MS
 ) -> DataFrame:
