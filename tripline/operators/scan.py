@@ -19,9 +19,9 @@ slice is a contiguous `seq` range). Every step is then:
    that turns them into what each slice receives from the slices before it;
 4. an equi-join of that carry back onto the slice's rows.
 
-Identical redelivered rows are combined first (partly before any shuffle);
-the packet rows are then shuffled once, on (vin, chunk); later windows and
-the carry joins reuse that partitioning. The slice tables have one row per
+The packet rows are shuffled once, on (vin, chunk), and redelivered copies
+dropped in their slice; later windows and the carry joins reuse that
+partitioning. The slice tables have one row per
 vehicle and slice, so their per-vehicle windows are bounded by the time span
 of the data, not by the packet rate. Only two carry rounds are needed: one for
 the late test, one for everything that depends on trip membership.
