@@ -301,7 +301,7 @@ def open_trips(scan: DataFrame, params: TripParams) -> DataFrame:
     return last.withColumn("next_tick_ms", (F.col("last_arrival_ms") + k * idle).cast("bigint"))
 
 
-def fold_emission_rows(log: DataFrame, mode: str = "first_insert") -> DataFrame:
+def fold_emission_rows(log: DataFrame, mode: str = "first_insert", consumption: bool = False) -> DataFrame:
     """Fold an emission log (one row per emission, as the streaming job writes
     it) into one row per trip, in emission order: time, idle before gap, seq.
 
@@ -312,7 +312,7 @@ def fold_emission_rows(log: DataFrame, mode: str = "first_insert") -> DataFrame:
         F.col("emitted_ms"), F.when(F.col("kind") == "idle", 0).otherwise(1), F.col("seq")
     )
     body = F.struct(
-        "end_obd_timestamp", "end_lng", "end_lat", "run_mileage", "run_max_speed", "run_delay",
+        "end_obd_timestamp", "end_lng", "end_lat", *_measures(consumption=consumption),
         "truck_id", "company_id", "team_id",
     )
     stop = F.struct("stop_obd_timestamp", "end_obd_timestamp")

@@ -13,13 +13,18 @@ read the packet table of a folder as the stream and return the final table.
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+from threading import Event
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.operators import decode, fleet, trips
-from tripline.params import FIFTEEN_MINUTES_MS, TRIP_EVENT_CODE
+from tripline.params import FIFTEEN_MINUTES_MS, TRIP_EVENT_CODE, TripParams
 from tripline.plans.batch import last_positions_of, series_caps
+from tripline.plans.pipeline import with_caps
 from tripline.plans.reports import consumer_lag_of
 from tripline.session import new_work_dir
 from tripline.sources.tables import PACKET_SCHEMA, read_packets, read_table, table_path
@@ -52,10 +57,21 @@ def packet_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(source)
 
 
-def _is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether a path of any file system that Spark reads is a folder; a missing path is an error."""
+def _place(spark: SparkSession, path: str):
+    """A path of any file system that Spark reads, and that file system."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+    return place, place.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder; a missing path is an error."""
+    place, files = _place(spark, path)
+    return files.getFileStatus(place).isDirectory()
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    place, files = _place(spark, path)
+    return files.exists(place)
 
 
 def _batch_writer(out_dir: str):
@@ -65,15 +81,12 @@ def _batch_writer(out_dir: str):
     return write
 
 
-def _run(stream: DataFrame, sink, checkpoint: str, every: str | None = None) -> int | None:
-    """Run until the available input is consumed, or with `every` (such as '1 minute') until stopped.
-
-    Returns the last batch id, if any."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
+def _run(stream: DataFrame, sink, checkpoint: str) -> int | None:
+    """Run until the available input is consumed. Returns the last batch id, if any."""
     q = (
         stream.writeStream.foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
+        .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
@@ -149,30 +162,49 @@ def trip_state_stream(
     spark: SparkSession,
     stream: DataFrame,
     trucks: DataFrame,
-    gap_ms: int = FIFTEEN_MINUTES_MS,
-    idle_ms: int = FIFTEEN_MINUTES_MS,
     as_of_ms: int | None = None,
+    params: TripParams = TripParams(),
+    caps: DataFrame | None = None,
+    clock: DataFrame | None = None,
 ) -> DataFrame:
     """Packets and trip emissions of the live job, as a stream.
 
     Raw packets are decoded, redelivered copies dropped, the fleet lookup
-    joined (the static side is evaluated again for every micro-batch, so a
-    changed register is picked up), and each vehicle's packets run through
-    `TripStateProcessor` with arrival-time timers.
+    joined, and each vehicle's packets run through `TripStateProcessor` with
+    arrival-time timers. `caps` (tank caps per series) is needed when
+    `params.consumption` is on. `clock` is a stream of `system_time` values that
+    move the timers when no packet does.
     """
     _set_state_store(spark)
-    as_of = as_of_ms if as_of_ms is not None else _now_ms(spark)
-    dec = _unique_packets(decode.decoded_rows(stream, as_of))
-    fl = fleet.fleet_dim(trucks)
-    members = dec.join(fl, "vin")
+    rows = decode.decoded_rows(stream, as_of_ms if as_of_ms is not None else _now_ms(spark))
+    if clock is not None:
+        rows = rows.unionByName(clock.withColumn("vin", F.lit("")), allowMissingColumns=True)
+    members = _unique_packets(rows).join(fleet.fleet_dim(trucks), "vin")
+    if params.consumption:
+        members = with_caps(members, caps)
     return members.groupBy("vin").transformWithStateInPandas(
-        statefulProcessor=TripStateProcessor(gap_ms, idle_ms),
+        statefulProcessor=TripStateProcessor(params.gap_ms, params.idle_ms, params.consumption),
         outputStructType=OUTPUT_SCHEMA,
         outputMode="Append",
         timeMode="EventTime",
     )
 
 
+def _set_clock(spark: SparkSession, out_dir: str, ms: int) -> None:
+    """Let the arrival clock of a trip job run through `ms` the next time that it reads its input."""
+    now = spark.range(1).select(F.timestamp_millis(F.lit(int(ms) + 1)).alias("system_time"))
+    now.write.mode("append").parquet(f"{out_dir}/clock")
+
+
+def _with_current_ids(events: DataFrame, trucks: DataFrame) -> DataFrame:
+    """Idle emissions with the ids that the register holds now, without vehicles that have left it."""
+    ids = ("truck_id", "company_id", "team_id")
+    current = fleet.fleet_dim(trucks).select("vin", F.struct(*ids).alias("current"))
+    idle = F.col("kind") == "idle"
+    joined = events.join(current, "vin", "left").where(~idle | F.col("current").isNotNull())
+    return joined.withColumns({c: F.when(idle, F.col("current")[c]).otherwise(F.col(c)) for c in ids}).drop("current")
+
+
 def run_trip_stream(
     spark: SparkSession,
     source: str,
@@ -180,34 +212,76 @@ def run_trip_stream(
     out_dir: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    gap_ms: int = FIFTEEN_MINUTES_MS,
-    idle_ms: int = FIFTEEN_MINUTES_MS,
     as_of_ms: int | None = None,
-    every: str | None = None,
+    params: TripParams = TripParams(),
+    caps: DataFrame | None = None,
+    clock_to_ms: int | None = None,
 ) -> str:
-    """Run the trip job over what `source` holds now, or with `every` until stopped; output in `out_dir/log`."""
-    stream = packet_stream(spark, source, max_files_per_trigger)
-    events = trip_state_stream(spark, stream, trucks, gap_ms, idle_ms, as_of_ms)
-    _start_output(spark, f"{out_dir}/log", OUTPUT_SCHEMA)
-    _run(events, _batch_writer(f"{out_dir}/log"), checkpoint, every)
+    """Run the trip job over what `source` holds now; every micro-batch adds its emissions to `out_dir/log`.
+
+    Called again with the same folders it goes on where it stopped. With
+    `clock_to_ms` the arrival clock then runs on through that time, so that idle
+    timers up to it fire; packets that arrived over an hour before it are late
+    from then on."""
+    if not _exists(spark, f"{out_dir}/clock"):
+        _start_output(spark, f"{out_dir}/log", OUTPUT_SCHEMA)
+        _set_clock(spark, out_dir, 0)
+    clock = spark.readStream.schema("system_time timestamp").parquet(f"{out_dir}/clock")
+    packets = packet_stream(spark, source, max_files_per_trigger)
+    events = trip_state_stream(spark, packets, trucks, as_of_ms, params, caps, clock)
+    write = _batch_writer(f"{out_dir}/log")
+
+    def sink(df: DataFrame, batch_id: int) -> None:
+        write(_with_current_ids(df, trucks), batch_id)
+
+    _run(events, sink, checkpoint)
+    if clock_to_ms is not None:
+        _set_clock(spark, out_dir, clock_to_ms)
+        _run(events, sink, checkpoint)
     return out_dir
 
 
+def run_trip_job(
+    spark: SparkSession,
+    source: str,
+    read_trucks: Callable[[], DataFrame],
+    out_dir: str,
+    checkpoint: str,
+    stop: Event,
+    every_seconds: float = 300,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """The live trip job: runs until `stop` is set.
+
+    Every `every_seconds` it reads the fleet register anew (`read_trucks`) and
+    takes in the packets that have come since. `trip_table_of` the emission log
+    is the trip table as of the last micro-batch. Packets must be live: idle
+    timers run up to the time at which the last pass began."""
+    while not stop.is_set():
+        began, began_ms = time.monotonic(), _now_ms(spark)
+        run_trip_stream(spark, source, read_trucks(), out_dir, checkpoint, max_files_per_trigger)
+        _set_clock(spark, out_dir, began_ms)
+        stop.wait(max(0.0, every_seconds - (time.monotonic() - began)))
+
+
 def emission_log_of(spark: SparkSession, out_dir: str) -> DataFrame:
     return _read_batches(spark, f"{out_dir}/log", OUTPUT_SCHEMA)
 
 
-def trip_table_of(log: DataFrame, write_time=None) -> DataFrame:
+def trip_table_of(log: DataFrame, write_time=None, consumption: bool = False) -> DataFrame:
     """Fold the stream's emissions into the 25-column trip table."""
     em = log.where(F.col("kind").isin("gap", "idle"))
-    folded = trips.fold_emission_rows(em)
-    return trips.sink_rows(folded, write_time if write_time is not None else F.current_timestamp())
+    folded = trips.fold_emission_rows(em, consumption=consumption)
+    return trips.sink_rows(folded, write_time if write_time is not None else F.current_timestamp(), consumption)
 
 
-def _stream_run(spark: SparkSession, base: str) -> DataFrame:
+def _stream_run(spark: SparkSession, base: str, params: TripParams = TripParams(), run_on_ms: int = 0) -> DataFrame:
+    """Emission log of the whole packet table, timers run on for `run_on_ms` after the last arrival."""
     work = new_work_dir(spark, "trip-stream")
+    as_of = decode.resolve_as_of(read_packets(spark, base), None)
     run_trip_stream(
-        spark, table_path(base, "telemetry_packets"), read_table(spark, base, "trucks"), f"{work}/out", f"{work}/ckpt"
+        spark, table_path(base, "telemetry_packets"), read_table(spark, base, "trucks"), f"{work}/out", f"{work}/ckpt",
+        as_of_ms=as_of, params=params, caps=series_caps(spark, base), clock_to_ms=as_of + run_on_ms,
     )
     return emission_log_of(spark, f"{work}/out")
 
@@ -215,16 +289,25 @@ def _stream_run(spark: SparkSession, base: str) -> DataFrame:
 def trip_route_stream(spark: SparkSession, base: str) -> DataFrame:
     """The live trip job over the packet table read as a stream: the trip table.
 
-    Rejected packets are written by the decoding query beside it."""
+    After the last packet the clock runs on for one idle period, so that every
+    trip has an emission. Rejected packets are written by the decoding query
+    beside it."""
     work = new_work_dir(spark, "trip-route-stream")
-    source = table_path(base, "telemetry_packets")
-    run_packet_decode(spark, source, f"{work}/decode", f"{work}/decode-ckpt")
-    run_trip_stream(spark, source, read_table(spark, base, "trucks"), f"{work}/out", f"{work}/ckpt")
-    table = trip_table_of(emission_log_of(spark, f"{work}/out"))
-    table.write.mode("overwrite").parquet(f"{work}/trips")
+    as_of = decode.resolve_as_of(read_packets(spark, base), None)
+    run_packet_decode(spark, table_path(base, "telemetry_packets"), f"{work}/decode", f"{work}/decode-ckpt", as_of)
+    trip_table_of(_stream_run(spark, base, run_on_ms=FIFTEEN_MINUTES_MS)).write.parquet(f"{work}/trips")
     return spark.read.parquet(f"{work}/trips")
 
 
+def trip_route_stream_consumption(spark: SparkSession, base: str) -> DataFrame:
+    """Trips of the live job with the fuel, urea and electricity that they had used when first emitted."""
+    log = _stream_run(spark, base, TripParams(consumption=True))
+    return trip_table_of(log, consumption=True).select(
+        "vin", "start_obd_timestamp", "end_obd_timestamp", "mileage", "oil", "urea", "power", "power_kwh",
+        "stop_obd_timestamp", "truck_id",
+    )
+
+
 def trip_route_restart(spark: SparkSession, base: str, stop_after_seq: int | None = None) -> DataFrame:
     """The trip table after the job was stopped midway and started again from its checkpoint.
 
@@ -234,10 +317,10 @@ def trip_route_restart(spark: SparkSession, base: str, stop_after_seq: int | Non
     if stop_after_seq is None:
         stop_after_seq = packets.select(F.percentile_approx("seq", 0.5)).first()[0]
     work = new_work_dir(spark, "trip-route-restart")
-    trucks = read_table(spark, base, "trucks")
-    for part in (F.col("seq") <= stop_after_seq, F.col("seq") > stop_after_seq):
+    trucks, as_of = read_table(spark, base, "trucks"), decode.resolve_as_of(packets, None)
+    for part, clock_to in ((F.col("seq") <= stop_after_seq, None), (F.col("seq") > stop_after_seq, as_of + FIFTEEN_MINUTES_MS)):
         packets.where(part).write.mode("append").parquet(f"{work}/source")
-        run_trip_stream(spark, f"{work}/source", trucks, f"{work}/out", f"{work}/ckpt")
+        run_trip_stream(spark, f"{work}/source", trucks, f"{work}/out", f"{work}/ckpt", as_of_ms=as_of, clock_to_ms=clock_to)
     return trip_table_of(emission_log_of(spark, f"{work}/out")).select(
         "vin", "start_obd_timestamp", "end_obd_timestamp", "mileage", "max_speed", "delay_time", "truck_id", "run_time",
     )

@@ -12,7 +12,9 @@ Per input packet the processor emits one row: kind 'packet' (accepted) or
 trip (the previous trip is closed) and kind 'idle' for every idle tick
 (`idle_ms` of arrival time without an accepted packet). Ticks that fall
 between two packets of one micro-batch are emitted inline; the rest fire as
-event-time timers when the watermark on `system_time` passes them.
+event-time timers when the watermark on `system_time` passes them. Fuel, urea
+and electricity used are counted when `consumption` is on; the packets then
+carry the tank caps `max_oil` and `max_urea` of their series.
 """
 
 from __future__ import annotations
@@ -41,6 +43,12 @@ STATE_FIELDS = [
     ("prev_m", T.DoubleType()),
     ("prev_s", T.DoubleType()),
     ("prev_s_t", T.LongType()),
+    ("used_oil", T.DoubleType()),
+    ("used_urea", T.DoubleType()),
+    ("used_power", T.DoubleType()),
+    ("prev_oil", T.DoubleType()),
+    ("prev_urea", T.DoubleType()),
+    ("prev_power", T.DoubleType()),
     ("last_seq", T.LongType()),
     ("last_arrival", T.LongType()),
     ("next_tick", T.LongType()),
@@ -73,6 +81,9 @@ TRIP_FIELDS = [
     ("run_mileage", T.DoubleType()),
     ("run_max_speed", T.DoubleType()),
     ("run_delay", T.LongType()),
+    ("run_oil", T.DoubleType()),
+    ("run_urea", T.DoubleType()),
+    ("run_power", T.DoubleType()),
     ("stop_obd_timestamp", T.LongType()),
     ("emitted_ms", T.LongType()),
     ("truck_id", T.LongType()),
@@ -85,6 +96,9 @@ OUTPUT_SCHEMA = T.StructType(
 )
 OUTPUT_COLUMNS = [f.name for f in OUTPUT_SCHEMA.fields]
 
+#: Levels whose decreases count as used, with the column of their cap.
+LEVELS = {"oil": "max_oil", "urea": "max_urea", "power": None}
+
 
 def _num(v):
     if v is None:
@@ -102,9 +116,10 @@ def _num(v):
 class TripStateProcessor(StatefulProcessor):
     """Late drop, trip cutting, running measures and idle ticks per vehicle."""
 
-    def __init__(self, gap_ms: int, idle_ms: int):
+    def __init__(self, gap_ms: int, idle_ms: int, consumption: bool = False):
         self.gap_ms = int(gap_ms)
         self.idle_ms = int(idle_ms)
+        self.levels = LEVELS if consumption else {}
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
@@ -139,6 +154,9 @@ class TripStateProcessor(StatefulProcessor):
             run_mileage=st["mileage"],
             run_max_speed=st["max_speed"],
             run_delay=st["delay"],
+            run_oil=st["used_oil"],
+            run_urea=st["used_urea"],
+            run_power=st["used_power"],
             stop_obd_timestamp=stop,
             emitted_ms=emitted,
             truck_id=st["truck_id"],
@@ -159,6 +177,7 @@ class TripStateProcessor(StatefulProcessor):
             newest=r["obd_time"], trip_start=r["obd_time"], start_lng=r["lng"], start_lat=r["lat"],
             end_obd=r["obd_time"], end_lng=r["lng"], end_lat=r["lat"], mileage=0.0, max_speed=0.0,
             delay=0, pos=0, prev_m=None, prev_s=None, prev_s_t=None, last_seq=r["seq"],
+            used_oil=0.0, used_urea=0.0, used_power=0.0, prev_oil=None, prev_urea=None, prev_power=None,
             last_arrival=arrival, next_tick=arrival + self.idle_ms,
             truck_id=r.get("truck_id"), company_id=r.get("company_id"), team_id=r.get("team_id"),
         )
@@ -180,6 +199,14 @@ class TripStateProcessor(StatefulProcessor):
                 if 0 < d < MAX_MILEAGE_STEP:
                     st["mileage"] += d
             st["prev_m"] = m
+        for name, cap_column in self.levels.items():
+            level, cap = r[name], r[cap_column] if cap_column else None
+            if not level or (cap is not None and level > cap):
+                continue
+            before = st[f"prev_{name}"]
+            if before is not None:
+                st[f"used_{name}"] += max(before - level, 0.0)
+            st[f"prev_{name}"] = level
 
     # ---- callbacks ----------------------------------------------------------
 
@@ -212,7 +239,7 @@ class TripStateProcessor(StatefulProcessor):
         if st is not None:
             wm = timerValues.getCurrentWatermarkInMs()
             if wm is not None and wm > 0:
-                self._ticks_until(vin, st, wm, out)
+                self._ticks_until(vin, st, wm - 1, out)
             self._save(st)
         yield pd.DataFrame(out, columns=OUTPUT_COLUMNS)
 
@@ -222,7 +249,7 @@ class TripStateProcessor(StatefulProcessor):
         out = []
         if st is not None:
             wm = timerValues.getCurrentWatermarkInMs()
-            upto = max(wm, expiredTimerInfo.getExpiryTimeInMs())
+            upto = max(wm - 1, expiredTimerInfo.getExpiryTimeInMs())
             self._ticks_until(vin, st, upto, out)
             self._save(st)
         yield pd.DataFrame(out, columns=OUTPUT_COLUMNS)
