@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from test_rules import T0, packet
-from tripline.sources.tables import PACKET_SCHEMA, TRUCK_SCHEMA
+from tripline.sources.tables import PACKET_SCHEMA, QUEUE_OFFSET_SCHEMA, TRUCK_SCHEMA
 from tripline.streaming import jobs
 
 TRUCKS = [(1, "VIN-A", 10, 1, False), (2, "VIN-B", 10, 2, False)]
@@ -72,6 +72,24 @@ def test_live_job_reads_the_register_anew(spark, tmp_path):
     assert [(r["vin"], r["team_id"], r["stop_obd_timestamp"]) for r in table] == [("VIN-A", 7, began + 15 * 60_000)]
 
 
+def test_start_positions(spark):
+    """Shard 0 was read up to seq 2, shard 1 never, shard 2 up to seq 1 and has nothing new since the start time."""
+    rows = [(n, shard, *packet(n, T0 + 1000 * n)[2:]) for shard, last in ((0, 4), (1, 4), (2, 2)) for n in range(1, last + 1)]
+    packets = spark.createDataFrame(rows, PACKET_SCHEMA)
+    offsets = spark.createDataFrame(
+        [(1, "s", 0, 1, None), (2, "s", 0, 2, None), (3, "s", 1, -1, None), (4, "s", 2, 1, None), (5, "other", 1, 3, None)],
+        QUEUE_OFFSET_SCHEMA,
+    )
+
+    def read(start_ms):
+        found = jobs.from_start(packets, jobs.start_positions(packets, offsets, "s", start_ms))
+        return sorted((r["shard_id"], r["seq"]) for r in found.collect())
+
+    whole = [(1, 1), (1, 2), (1, 3), (1, 4)]
+    assert read(None) == [(0, 3), (0, 4), *whole, (2, 2)]
+    assert read(T0 + 4000) == [(0, 4), *whole, (2, 1), (2, 2)]
+
+
 def test_missing_output_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException):
         jobs.emission_log_of(spark, str(tmp_path / "nothing")).count()

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tripline.operators import decode, fleet, trips
 from tripline.params import FIFTEEN_MINUTES_MS, TRIP_EVENT_CODE, TripParams
-from tripline.plans.batch import last_positions_of, series_caps
+from tripline.plans.batch import last_positions_of, merge_trips, series_caps
 from tripline.plans.pipeline import with_caps
 from tripline.plans.reports import consumer_lag_of
 from tripline.session import new_work_dir
@@ -216,18 +216,22 @@ def run_trip_stream(
     params: TripParams = TripParams(),
     caps: DataFrame | None = None,
     clock_to_ms: int | None = None,
+    starts: DataFrame | None = None,
 ) -> str:
     """Run the trip job over what `source` holds now; every micro-batch adds its emissions to `out_dir/log`.
 
     Called again with the same folders it goes on where it stopped. With
     `clock_to_ms` the arrival clock then runs on through that time, so that idle
     timers up to it fire; packets that arrived over an hour before it are late
-    from then on."""
+    from then on. With `starts` (see `start_positions`) each shard is read from its
+    start position."""
     if not _exists(spark, f"{out_dir}/clock"):
         _start_output(spark, f"{out_dir}/log", OUTPUT_SCHEMA)
         _set_clock(spark, out_dir, 0)
     clock = spark.readStream.schema("system_time timestamp").parquet(f"{out_dir}/clock")
     packets = packet_stream(spark, source, max_files_per_trigger)
+    if starts is not None:
+        packets = from_start(packets, starts)
     events = trip_state_stream(spark, packets, trucks, as_of_ms, params, caps, clock)
     write = _batch_writer(f"{out_dir}/log")
 
@@ -241,6 +245,29 @@ def run_trip_stream(
     return out_dir
 
 
+def start_positions(packets: DataFrame, offsets: DataFrame, subscription_id: str, start_ms: int | None = None) -> DataFrame:
+    """Where a subscription goes on, one row per shard that it has read before: `shard_id`, `after_seq`, `since`.
+
+    It goes on after the committed seq or, with `start_ms`, with the packets that
+    arrived since then. Shards without a row are read whole, and so are those in
+    which nothing arrived since `start_ms`."""
+    committed = offsets.where(F.col("subscription_id") == subscription_id).groupBy("shard_id").agg(
+        F.max("committed_seq").alias("after_seq")
+    ).where("after_seq >= 0")
+    if not start_ms or start_ms < 0:
+        return committed.withColumn("since", F.lit(None).cast("timestamp"))
+    since = F.timestamp_millis(F.lit(int(start_ms)))
+    reached = packets.where(F.col("system_time") >= since).select("shard_id").distinct()
+    return committed.join(reached, "shard_id").select("shard_id", F.lit(-1).cast("bigint").alias("after_seq"), since.alias("since"))
+
+
+def from_start(packets: DataFrame, starts: DataFrame) -> DataFrame:
+    """The packets from each shard's start position on."""
+    wanted = F.when(F.col("since").isNotNull(), F.col("system_time") >= F.col("since")).otherwise(F.col("seq") > F.col("after_seq"))
+    joined = packets.join(starts, "shard_id", "left")
+    return joined.where(F.col("after_seq").isNull() | wanted).select(*packets.columns)
+
+
 def run_trip_job(
     spark: SparkSession,
     source: str,
@@ -308,6 +335,28 @@ def trip_route_stream_consumption(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def trip_route_subscription(
+    spark: SparkSession, base: str, subscription_id: str = "sub-trip-route", start_ms: int | None = None
+) -> DataFrame:
+    """The stored trip table after a subscription's packets, from its start position on, went through the live job.
+
+    The position reached is part of the stream's checkpoint."""
+    work = new_work_dir(spark, "trip-subscription")
+    packets = read_packets(spark, base)
+    as_of = decode.resolve_as_of(packets, None)
+    # Written first, so that its size is known and it is sent to the packets, not they to it.
+    start_positions(packets, read_table(spark, base, "queue_offsets"), subscription_id, start_ms).write.parquet(f"{work}/starts")
+    run_trip_stream(
+        spark, table_path(base, "telemetry_packets"), read_table(spark, base, "trucks"), f"{work}/out", f"{work}/ckpt",
+        as_of_ms=as_of, clock_to_ms=as_of, starts=spark.read.parquet(f"{work}/starts"),
+    )
+    found = trip_table_of(emission_log_of(spark, f"{work}/out"))
+    return merge_trips(spark, read_table(spark, base, "trip_store"), found, None, work).select(
+        "id", "vin", "start_obd_timestamp", "end_obd_timestamp", "mileage", "max_speed", "delay_time",
+        "stop_obd_timestamp", "stop_time", "truck_id", "create_time", "update_time",
+    )
+
+
 def trip_route_restart(spark: SparkSession, base: str, stop_after_seq: int | None = None) -> DataFrame:
     """The trip table after the job was stopped midway and started again from its checkpoint.
 
