@@ -3,10 +3,10 @@
 The filter holds no counts but statements "this n-gram occurs at least 2^q
 times": an n-gram is entered once for each q up to its count's logarithm, and
 its count is read back by asking for one q after another. Single words and
-repeated word pairs of the training texts are entered. The filter is made in
-regions, each by one task from the n-grams that are dealt to it, and then
-broadcast; it grows with the corpus up to `MOST_BYTES`, beyond which its bits
-serve more n-grams each and counts are overestimated more often.
+repeated word pairs of the training texts are entered. The filter grows with
+the corpus and is never in one place: each task makes the region of the n-grams
+that are dealt to it and asks it for those that the texts have; the answers go
+back to the texts, slice by slice.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from tripline.session import checkpoint_root
 TEXT_END = np.uint64(xxhash.xxh3_64_intdigest(b"", seed=1))
 PROBES = 5
 BITS = 8
-MOST_BYTES = 256 * 2**20
 PAIR_WEIGHT = 0.2
 LEAST_PAIRS = 2
 
@@ -36,88 +35,116 @@ def tokens_of(part: pd.DataFrame, known: WordHashes) -> tuple[np.ndarray, np.nda
     return np.insert(words, at[1:], TEXT_END), at + np.arange(len(at))
 
 
-def pairs_of(tokens: np.ndarray) -> np.ndarray:
-    """A hash of each token with the one before it; texts begin after an end token."""
-    before = np.concatenate([[TEXT_END], tokens[:-1]]) if len(tokens) else tokens
-    return finish((before ^ (before >> np.uint64(31))) * MIX + tokens)
+def distinct_words(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words, the commonest first, and each token's place among them."""
+    words, at, uses = np.unique(tokens, return_inverse=True, return_counts=True)
+    order = np.argsort(-uses, kind="stable")
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    return words[order], place[at]
 
 
-def bit_places(grams: np.ndarray, level: int, probe: int, bits: np.ndarray | int) -> np.ndarray:
+def distinct_pairs(at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places of both words of each distinct pair, and each token's pair: the one that it ends.
+
+    The last token ends a text, so it also stands before the first one."""
+    n = int(at.max()) + 1
+    pairs, pair_at = np.unique(np.roll(at, 1) * n + at, return_inverse=True)
+    return pairs // n, pairs % n, pair_at
+
+
+def pair_hashes(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """A hash of each word with the one before it."""
+    return finish((before ^ (before >> np.uint64(31))) * MIX + words)
+
+
+def packed_pairs(pairs: np.ndarray) -> bytes:
+    """The high six bytes of each hash; the low ones have served to choose the block."""
+    return np.ascontiguousarray(pairs, "<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def unpacked_pairs(column: pd.Series) -> np.ndarray:
+    high = unpacked(column, np.uint8).reshape(-1, 6)
+    out = np.zeros((len(high), 8), np.uint8)
+    out[:, 2:] = high
+    return out.view("<u8").ravel().astype(np.uint64)
+
+
+def planes(numbers: np.ndarray) -> bytes:
+    """Numbers with all their lowest bytes first, then the next ones: small numbers compress well."""
+    return np.ascontiguousarray(numbers, "<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+
+
+def bit_places(grams: np.ndarray, level: int, probe: int, bits: int) -> np.ndarray:
     mixed = finish(grams + np.uint64((2 * (64 * level + probe) + 1) * 0x9E3779B97F4A7C15 % 2**64))
-    return (mixed % np.asarray(bits, np.uint64)).astype(np.int64)
+    return (mixed % np.uint64(bits)).astype(np.int64)
 
 
-def region(grams: np.ndarray, counts: np.ndarray, most_bytes: int) -> bytes:
-    """The part of the filter for these n-grams."""
+def region(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The part of the filter for these n-grams, with the same number of bits for each entry however many there are."""
     levels = np.floor(np.log2(np.maximum(counts, 1))).astype(np.int64)
-    size = int(min(most_bytes, (levels + 1).sum() * BITS // 8 + 8))
-    out = np.zeros(size, np.uint8)
+    out = np.zeros(int((levels + 1).sum()) * BITS // 8 + 8, np.uint8)
     for level in range(int(levels.max(initial=-1)) + 1):
         chosen = grams[levels >= level]
         for probe in range(PROBES):
-            at = bit_places(chosen, level, probe, 8 * size)
+            at = bit_places(chosen, level, probe, 8 * len(out))
             np.bitwise_or.at(out, at >> 3, np.left_shift(1, at & 7).astype(np.uint8))
-    return out.tobytes()
-
-
-class CountFilter:
-    """A log-frequency Bloom filter in regions; an n-gram's region is its hash modulo their number."""
-
-    def __init__(self, regions: bytes, sizes: list[int], tokens: int, distinct: int):
-        self.bits, self.sizes = np.frombuffer(regions, np.uint8), np.array(sizes, np.int64)
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        self.tokens, self.distinct = tokens, distinct
-
-    def counts(self, grams: np.ndarray) -> np.ndarray:
-        """About how often each n-gram occurs: the middle of the counts with its logarithm, 0 if it was not entered."""
-        out = np.zeros(len(grams))
-        home = (grams % np.uint64(len(self.sizes))).astype(np.int64)
-        left = np.flatnonzero(self.sizes[home] > 0)
-        level = 0
-        while len(left) and level < 63:
-            for probe in range(PROBES):
-                at = bit_places(grams[left], level, probe, 8 * self.sizes[home[left]])
-                left = left[(self.bits[self.starts[home[left]] + (at >> 3)] >> (at & 7)) & 1 == 1]
-            out[left] = (3 * 2.0**level - 1) / 2
-            level += 1
-        return out
+    return out
 
-    def log_probabilities(self, tokens: np.ndarray) -> np.ndarray:
-        """log10 of each token's chance after the one before it: a mixture of pair and single-word estimates."""
-        words, at = np.unique(tokens, return_inverse=True)
-        single = self.counts(words)[at]
-        before = np.concatenate([self.counts(np.array([TEXT_END])), single[:-1]])
-        pair = np.minimum(self.counts(pairs_of(tokens)), np.minimum(before, single))
-        smooth = (single + 1) / (self.tokens + self.distinct + 1)
-        return np.log10(PAIR_WEIGHT * pair / np.maximum(before, 1) + (1 - PAIR_WEIGHT) * smooth)
-
-
-def deal_tokens(part: pd.DataFrame, known: WordHashes, blocks: int) -> pd.DataFrame:
-    """A slice's words with the documents that have them, and the word pairs of its training texts, by block."""
-    tokens, at = tokens_of(part, known)
-    owner = np.repeat(np.arange(len(part)), np.diff(at))
-    training = part["training"].to_numpy(bool)[owner]
-    order = np.argsort(tokens, kind="stable")
-    ordered = tokens[order]
-    starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-    words, uses = ordered[starts], np.diff(np.append(starts, len(order)))
-    learned = np.add.reduceat(training[order].astype(np.int64), starts)
-    pairs, pair_uses = np.unique(pairs_of(tokens)[training], return_counts=True)
+
+def levels_in(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """How many levels of a region each n-gram is found in, 0 if it was not entered."""
+    out = np.zeros(len(grams), np.uint8)
+    left = np.arange(len(grams))
+    for level in range(63):
+        for probe in range(PROBES):
+            at = bit_places(grams[left], level, probe, 8 * len(bits))
+            left = left[(bits[at >> 3] >> (at & 7)) & 1 == 1]
+        if not len(left):
+            break
+        out[left] = level + 1
+    return out
+
+
+def counts_of(levels: np.ndarray) -> np.ndarray:
+    """About how often n-grams of these levels occur: the middle of the counts with that logarithm."""
+    return np.where(levels > 0, (3 * 2.0 ** (levels.astype(np.int64) - 1) - 1) / 2, 0.0)
+
+
+def slice_name(part: pd.DataFrame) -> int:
     ids, keys = part["doc_id"].to_numpy(np.int64).tobytes(), part["key"].to_numpy(np.int64).tobytes()
-    name = xxhash.xxh3_64_intdigest(ids + keys) - 2**63
-    of_pair = dict(dealt(pairs % np.uint64(blocks), blocks))
-    owner_kind = np.uint16 if len(part) < 65536 else np.uint32
-    owners, rows = owner[order].astype(owner_kind), []
-    for block, chosen in dealt(words % np.uint64(blocks), blocks):
-        sizes = uses[chosen]
-        places = np.repeat(starts[chosen] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-        pair = of_pair.pop(block, np.zeros(0, np.int64))
-        about = (None, None) if rows else (ids, keys)
-        rows.append((block, name, len(part), *about, words[chosen].tobytes(), learned[chosen].astype(np.uint32).tobytes(),
-                     sizes.astype(np.uint32).tobytes(), owners[places].tobytes(), pairs[pair].tobytes(), pair_uses[pair].astype(np.uint32).tobytes()))
-    for block, pair in of_pair.items():
-        rows.append((block, name, len(part), None, None, b"", b"", b"", b"", pairs[pair].tobytes(), pair_uses[pair].astype(np.uint32).tobytes()))
-    return pd.DataFrame(rows, columns=["block", "slice", "rows", "ids", "keys", "words", "learned", "uses", "owners", "pairs", "pair_uses"])
+    return xxhash.xxh3_64_intdigest(ids + keys) - 2**63
+
+
+def deal_grams(part: pd.DataFrame, known: WordHashes, blocks: int) -> pd.DataFrame:
+    """A slice's distinct words and word pairs, and how often its training texts have them, by block."""
+    tokens, starts = tokens_of(part, known)
+    training = np.repeat(part["training"].to_numpy(bool), np.diff(starts))
+    words, at = distinct_words(tokens)
+    before, after, pair_at = distinct_pairs(at)
+    pairs = pair_hashes(words[before], words[after])
+    learned, pair_learned = np.bincount(at[training], minlength=len(words)), np.bincount(pair_at[training], minlength=len(pairs))
+    of_word, of_pair = dict(dealt(words % np.uint64(blocks), blocks)), dict(dealt(pairs % np.uint64(blocks), blocks))
+    none, name, rows = np.zeros(0, np.int64), slice_name(part), []
+    for block in sorted(of_word.keys() | of_pair.keys()):
+        w, p = of_word.get(block, none), of_pair.get(block, none)
+        rows.append((block, name, words[w].tobytes(), planes(learned[w]), packed_pairs(pairs[p]), planes(pair_learned[p])))
+    return pd.DataFrame(rows, columns=["block", "slice", "words", "learned", "pairs", "pair_learned"])
+
+
+def place_tokens(part: pd.DataFrame, known: WordHashes, blocks: int) -> pd.DataFrame:
+    """A slice's texts as places in its distinct words, and the blocks that know those words and their pairs."""
+    tokens, starts = tokens_of(part, known)
+    words, at = distinct_words(tokens)
+    before, after, _ = distinct_pairs(at)
+    kind = np.min_scalar_type(blocks)
+    homes = [(x % np.uint64(blocks)).astype(kind).tobytes() for x in (words, pair_hashes(words[before], words[after]))]
+    row = (slice_name(part), part["doc_id"].to_numpy(np.int64).tobytes(), part["training"].to_numpy(bool).tobytes(), planes(starts), planes(at), *homes)
+    return pd.DataFrame([row], columns=["slice", "ids", "training", "starts", "places", "word_homes", "pair_homes"])
 
 
 def summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -126,89 +153,101 @@ def summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return distinct, np.bincount(at, counts, len(distinct)).astype(np.int64), at
 
 
-def tally(most_bytes: int):
-    """For one block: its filter region, and for each slice what the block's words add to its texts' scores."""
-
-    def run(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        words, totals, at = summed(unpacked(group["words"], np.uint64), unpacked(group["learned"], np.uint32))
-        pairs, pair_totals, _ = summed(unpacked(group["pairs"], np.uint64), unpacked(group["pair_uses"], np.uint32))
-        logs, used, rows = np.log10(totals + 1.0), 0, []
-        for r in group.itertuples():
-            uses = np.frombuffer(r.uses, np.uint32)
-            mine = np.repeat(at[used : used + len(uses)], uses)
-            used += len(uses)
-            owners = np.frombuffer(r.owners, np.uint16 if r.rows < 65536 else np.uint32)
-            sums = np.bincount(owners, logs[mine], r.rows)
-            known = np.bincount(owners, totals[mine] > 0, r.rows).astype(np.int32)
-            rows.append((key[0], r.slice, r.ids, r.keys, sums.tobytes(), known.tobytes(), None, None, None))
-        again, learned = pair_totals >= LEAST_PAIRS, totals > 0
-        entered = np.concatenate([words[learned], pairs[again]]), np.concatenate([totals[learned], pair_totals[again]])
-        rows.append((key[0], None, None, None, None, None, region(*entered, most_bytes), int(totals.sum()), int(learned.sum())))
-        out = pd.DataFrame(rows, columns=["block", "slice", "ids", "keys", "sums", "known", "region", "tokens", "distinct"])
-        return out.astype({"slice": "Int64", "tokens": "Int64", "distinct": "Int64"})
-
-    return run
+def tally(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+    """For one block: what its filter region answers each slice, exact word totals, and in the first row the block's sums."""
+    counts = [np.concatenate([from_planes(x) for x in group[c]]) for c in ("learned", "pair_learned")]
+    words, totals, at = summed(unpacked(group["words"], np.uint64), counts[0])
+    pairs, pair_totals, pair_at = summed(unpacked_pairs(group["pairs"]), counts[1])
+    learned, again = totals > 0, pair_totals >= LEAST_PAIRS
+    bits = region(np.concatenate([words[learned], pairs[again]]), np.concatenate([totals[learned], pair_totals[again]]))
+    levels, pair_levels = levels_in(bits, words), levels_in(bits, pairs)
+    rows, w, p = [], 0, 0
+    for name, own, own_pairs in zip(group["slice"], group["words"], group["pairs"]):
+        mine, w = at[w : w + len(own) // 8], w + len(own) // 8
+        my_pairs, p = pair_at[p : p + len(own_pairs) // 6], p + len(own_pairs) // 6
+        rows.append((key[0], name, planes(totals[mine]), levels[mine].tobytes(), pair_levels[my_pairs].tobytes(), 0, 0))
+    out = pd.DataFrame(rows, columns=["block", "slice", "totals", "levels", "pair_levels", "tokens", "distinct"])
+    out.loc[0, ["tokens", "distinct"]] = int(totals.sum()), int(learned.sum())
+    return out
+
+
+def slice_scores(blocks: int, tokens: int, distinct: int):
+    """Scores of a slice's texts from the answers of all blocks, under a mixture of pair and single-word estimates."""
+    kind = np.min_scalar_type(blocks)
+
+    def back(answers: np.ndarray, homes: bytes) -> np.ndarray:
+        """Answers, in the order of their blocks, at the places of what was asked."""
+        order = np.argsort(np.frombuffer(homes, kind), kind="stable")
+        if len(order) != len(answers):
+            raise ValueError("the documents were not the same when they were read again; checkpoint them first")
+        out = np.empty_like(answers)
+        out[order] = answers
+        return out
 
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        asked = group["ids"].notna()
+        answers = group[~asked].drop_duplicates("block").sort_values("block")
+        if not asked.any() or not len(answers):
+            raise ValueError("the documents were not the same when they were read again; checkpoint them first")
+        out = []
+        for r in group[asked].itertuples():
+            totals = back(np.concatenate([from_planes(x) for x in answers["totals"]]), r.word_homes)
+            single = counts_of(back(unpacked(answers["levels"], np.uint8), r.word_homes))
+            pair = counts_of(back(unpacked(answers["pair_levels"], np.uint8), r.pair_homes))
+            at, starts = from_planes(r.places), from_planes(r.starts)
+            before, after, pair_at = distinct_pairs(at)
+            pair = np.minimum(pair, np.minimum(single[before], single[after]))
+            smooth = (single[after] + 1) / (tokens + distinct + 1)
+            logs = np.log10(PAIR_WEIGHT * pair / np.maximum(single[before], 1) + (1 - PAIR_WEIGHT) * smooth)
+            base = np.log10((totals + 1) / (tokens + distinct + 1))
+            of_text = lambda values: np.add.reduceat(values, starts[:-1])
+            out.append(pd.DataFrame(
+                {"doc_id": np.frombuffer(r.ids, np.int64), "held_out": ~np.frombuffer(r.training, bool), "n_tokens": np.diff(starts),
+                 "n_known": of_text((totals > 0).astype(np.int64)[at]), "train_tokens": tokens, "base_score": of_text(base[at]),
+                 "score": of_text(logs[pair_at])}
+            ))
+        return pd.concat(out)
 
-def slice_sums(group: pd.DataFrame) -> pd.DataFrame:
-    about = group[group["ids"].notna()].iloc[0]
-    sums = sum(np.frombuffer(x, np.float64) for x in group["sums"])
-    known = sum(np.frombuffer(x, np.int32).astype(np.int64) for x in group["known"])
-    return pd.DataFrame({"doc_id": np.frombuffer(about["ids"], np.int64), "key": np.frombuffer(about["keys"], np.int64), "sums": sums, "n_known": known})
+    return run
 
 
-def score_documents(docs: DataFrame, training: str = "true", most_bytes: int = MOST_BYTES) -> DataFrame:
+def score_documents(docs: DataFrame, training: str = "true") -> DataFrame:
     """Scores of all texts under a model learned from those for which `training` (a condition on doc_id) holds.
 
     Columns: doc_id, held_out, n_tokens (words and the text's end), n_known
     (tokens that training texts have), train_tokens, base_score (log10
     probability under single-word counts plus one, exact) and score (log10
     probability under the filter's model). Null texts are empty ones: their
-    end is still a token. A null doc_id is treated as -1."""
+    end is still a token. A null doc_id is treated as -1.
+
+    `docs` is read twice and must give its rows in the same order, as stored
+    tables do; otherwise an error is raised."""
     spark = docs.sparkSession
     blocks = block_count(spark)
     checkpoint_root(spark)
     rows = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-1)).alias("doc_id"), "text", F.xxhash64("text").alias("key"))
     rows = rows.withColumn("training", F.coalesce(F.expr(training), F.lit(True)))
 
-    def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = WordHashes()
-        for part in text_slices(frames):
-            yield deal_tokens(part, known, blocks)
+    def each_slice(work):
+        def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            known = WordHashes()
+            for part in text_slices(frames):
+                yield work(part, known, blocks)
+
+        return run
 
     tallied = (
-        rows.mapInPandas(
-            deal,
-            "block int, slice bigint, rows bigint, ids binary, keys binary, words binary, learned binary, uses binary, "
-            "owners binary, pairs binary, pair_uses binary",
-        )
+        rows.mapInPandas(each_slice(deal_grams), "block int, slice bigint, words binary, learned binary, pairs binary, pair_learned binary")
         .groupBy("block")
-        .applyInPandas(
-            tally(most_bytes // blocks),
-            "block int, slice bigint, ids binary, keys binary, sums binary, known binary, region binary, tokens bigint, distinct bigint",
-        )
+        .applyInPandas(tally, "block int, slice bigint, totals binary, levels binary, pair_levels binary, tokens bigint, distinct bigint")
         .checkpoint()
     )
-    regions = [b""] * blocks
-    tokens = distinct = 0
-    for r in tallied.where("slice is null").select("block", "region", "tokens", "distinct").toLocalIterator():
-        regions[r["block"]], tokens, distinct = bytes(r["region"]), tokens + r["tokens"], distinct + r["distinct"]
-    shared = spark.sparkContext.broadcast((b"".join(regions), [len(r) for r in regions]))
-
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = WordHashes()
-        model = CountFilter(*shared.value, tokens, distinct)
-        for part in text_slices(frames):
-            found, at = tokens_of(part, known)
-            yield pd.DataFrame(
-                {"doc_id": part["doc_id"], "key": part["key"], "held_out": ~part["training"], "n_tokens": np.diff(at),
-                 "score": np.add.reduceat(model.log_probabilities(found), at[:-1])}
-            )
-
-    scored = rows.mapInPandas(score, "doc_id bigint, key bigint, held_out boolean, n_tokens bigint, score double")
-    base = tallied.where("slice is not null").groupBy("slice").applyInPandas(slice_sums, "doc_id bigint, key bigint, sums double, n_known bigint")
-    smooth = float(np.log10(tokens + distinct + 1.0))
-    return scored.join(base.dropDuplicates(["doc_id", "key"]), ["doc_id", "key"]).select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("bigint").alias("train_tokens"),
-        (F.col("sums") - F.col("n_tokens") * smooth).alias("base_score"), "score",
+    tokens, distinct = (x or 0 for x in tallied.agg(F.sum("tokens"), F.sum("distinct")).first())
+    placed = rows.mapInPandas(
+        each_slice(place_tokens),
+        "slice bigint, ids binary, training binary, starts binary, places binary, word_homes binary, pair_homes binary",
+    )
+    return placed.unionByName(tallied.drop("tokens", "distinct"), allowMissingColumns=True).groupBy("slice").applyInPandas(
+        slice_scores(blocks, tokens, distinct),
+        "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",
     )
