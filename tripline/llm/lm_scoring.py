@@ -2,9 +2,8 @@
 
 The filter holds no counts but statements "this n-gram occurs at least 2^q
 times": an n-gram is entered once for each q up to its count's logarithm, and
-its count is read back by asking for one q after another. Single words and
-repeated word pairs of the training texts are entered. The filter grows with
-the corpus and is never in one place: each task makes the region of the n-grams
+its count is read back by asking for one q after another. All words and word
+pairs of the training texts are entered. The filter grows with the corpus and is never in one place: each task makes the region of the n-grams
 that are dealt to it and asks it for those that the texts have; the answers go
 back to the texts, slice by slice.
 """
@@ -26,7 +25,6 @@ TEXT_END = np.uint64(xxhash.xxh3_64_intdigest(b"", seed=1))
 PROBES = 5
 BITS = 8
 PAIR_WEIGHT = 0.2
-LEAST_PAIRS = 2
 
 
 def tokens_of(part: pd.DataFrame, known: WordHashes) -> tuple[np.ndarray, np.ndarray]:
@@ -158,8 +156,8 @@ def tally(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
     counts = [np.concatenate([from_planes(x) for x in group[c]]) for c in ("learned", "pair_learned")]
     words, totals, at = summed(unpacked(group["words"], np.uint64), counts[0])
     pairs, pair_totals, pair_at = summed(unpacked_pairs(group["pairs"]), counts[1])
-    learned, again = totals > 0, pair_totals >= LEAST_PAIRS
-    bits = region(np.concatenate([words[learned], pairs[again]]), np.concatenate([totals[learned], pair_totals[again]]))
+    learned, paired = totals > 0, pair_totals > 0
+    bits = region(np.concatenate([words[learned], pairs[paired]]), np.concatenate([totals[learned], pair_totals[paired]]))
     levels, pair_levels = levels_in(bits, words), levels_in(bits, pairs)
     rows, w, p = [], 0, 0
     for name, own, own_pairs in zip(group["slice"], group["words"], group["pairs"]):
