@@ -102,11 +102,13 @@ def measured(docs: DataFrame) -> DataFrame:
     )
 
 
-def judged(docs: DataFrame, farthest: float = 0.22, farthest_words: float = 0.6, least_words: int = 50) -> DataFrame:
+def judged(docs: DataFrame, farthest: float = 0.22, farthest_words: float = 0.34, least_words: int = 50) -> DataFrame:
     """Every text's counts, its two distances and the verdict `kept`.
 
     `class_distance` compares character classes; `word_distance` compares the
     shares of a language's common words, with the nearest language counting.
+    Without any common word it is 0.371, so the limit of 0.34 rejects texts in
+    which hardly any of the usual quarter of common words is found.
     Texts of under `least_words` words are judged by the counts alone: they
     fail below 10 words or with over a fifth of the words repeated."""
     c = measured(docs)
