@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripline.llm.words import WordHashes, gram_hashes, text_slices, word_hashes
+from tripline.llm.words import WordHashes, gram_hashes, in_sample, text_slices, word_hashes
 
 WORD_SLOTS = 2048
 STATISTICS = (
@@ -103,10 +103,11 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000) -
     """A machine trained on labelled texts, at most about `sample_rows`, chosen by a hash of their id.
 
     `labels` has doc_id and quality (0 or 1; rows with a null are left out).
-    The sample's size does not grow with the tables. Trained on the driver."""
+    The sample's size does not grow with the tables. Trained on the driver.
+    Labels of which none leads to a document are an error."""
     rated = labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality"))
-    share = min(1.0, sample_rows / max(1, rated.count()))
-    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000))
+    labelled = rated.count()
+    chosen = in_sample(F.col("doc_id"), min(1.0, sample_rows / max(1, labelled)))
     rows = docs.where(chosen).select("doc_id", "text").join(rated.where(chosen), "doc_id")
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -120,6 +121,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000) -
             )
 
     taken = rows.mapInPandas(run, "doc_id bigint, quality int, at binary, vals binary").collect()
+    if labelled and not taken and not docs.isEmpty():
+        raise ValueError("no labelled document is in the training sample")
     taken.sort(key=lambda r: (r["doc_id"], r["at"]))
     data = [(np.frombuffer(r["at"], "<i2").astype(np.int64), np.frombuffer(r["vals"], "<f4").astype(np.float64)) for r in taken]
     return FactorisationMachine().fit(data, np.array([r["quality"] for r in taken], np.float64))

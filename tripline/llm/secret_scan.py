@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripline.llm.words import in_sample
+
 KINDS = ("assign", "access", "hex", "field")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
 ASSIGN_HINTS = ("passw", "secret", "token", "api")
@@ -193,7 +195,7 @@ def train_field(docs: DataFrame, sample_rows: int = 3000) -> Field:
     The sample's size does not grow with the table. Trained on the driver."""
     rows = docs.count()
     share = min(1.0, sample_rows / max(1, rows))
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
+    chosen = docs.where(in_sample(F.col("doc_id"), share))
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = Shapes()

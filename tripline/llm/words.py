@@ -12,7 +12,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 CACHED_WORDS = 250_000
@@ -77,6 +78,11 @@ def block_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_sample(ids: Column, share: float) -> Column:
+    """Whether the hash of an id lies in the lowest `share` of all 64-bit hashes, however small that share is."""
+    return F.xxhash64(ids) <= F.lit(min(2**63 - 1, int(share * 2**64) - 2**63))
+
+
 def dealt(block: np.ndarray, blocks: int) -> Iterator[tuple[int, np.ndarray]]:
     """For each block that occurs, its number and the positions of its entries, in their order."""
     order = np.argsort(block.astype(np.uint16 if blocks < 65536 else np.uint32), kind="stable")
