@@ -1,12 +1,11 @@
-"""Removal of passages that an earlier document has too, by relative Lempel-Ziv parsing against reference blocks.
+"""Removal of passages that an earlier document has too, by a join on hashed phrases.
 
-The reference is every 13-word phrase of the corpus, dealt into blocks. A phrase
+Every 13-word phrase of the corpus is dealt into blocks. A phrase
 goes to the block chosen by its least five-word hash, so neighbouring phrases
 mostly stay together and a repeated passage meets its original in few blocks.
-Each block marks the phrases that a document with a smaller id has as well. A
-document's marked phrases are its factors against the reference: a run of
-phrases that continue each other is one factor, and phrases that reach over the
-end of a factor are looked up like all others, so no passage is lost there.
+Each block marks the phrases that a document with a smaller id has as well.
+All phrases are looked up, so a passage of 13 words or more is found wherever it
+begins and ends.
 
 Documents travel in slices. Within a slice only the smallest document with a
 phrase sends it on; the others already know that they repeat it. A phrase that
