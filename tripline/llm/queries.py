@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.llm import (
-    bpe, fingerprints, license_scan, lm_scoring, ngram_join, packing, quality_model, quality_rules, secret_scan, substring_dedup,
+    bpe, fingerprints, license_scan, lm_scoring, mixing, ngram_join, packing, quality_model, quality_rules, secret_scan, substring_dedup,
 )
 
 LEAST_QUALITY = 0.7
@@ -107,3 +107,8 @@ def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
 def license_notices(spark: SparkSession, base: str) -> DataFrame:
     """The licence notices in every text."""
     return license_scan.scan_licenses(documents(spark, base))
+
+
+def mixed_sources(spark: SparkSession, base: str) -> DataFrame:
+    """How many words of every document a mix takes in which the sources weigh 1, 2 and 3 in turn."""
+    return mixing.words_taken(mixing.mix_sources(documents(spark, base), (F.col("number") - 1) % 3 + 1))
