@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tripline.llm import (
     bpe, fingerprints, license_scan, lm_scoring, mixing, ngram_join, packing, quality_model, quality_rules, secret_scan, substring_dedup,
+    whitening,
 )
 
 LEAST_QUALITY = 0.7
@@ -112,3 +113,8 @@ def license_notices(spark: SparkSession, base: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, base: str) -> DataFrame:
     """How many words of every document a mix takes in which the sources weigh 1, 2 and 3 in turn."""
     return mixing.words_taken(mixing.mix_sources(documents(spark, base), (F.col("number") - 1) % 3 + 1))
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Every embedding's coordinates along the four leading components, scaled to unit variance."""
+    return whitening.whiten(spark.read.parquet(f"{base}/embeddings.parquet"))
