@@ -14,7 +14,7 @@ of their own. Documents without words are never in the mix.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripline.llm.running import with_running
@@ -28,17 +28,17 @@ SLOTS_IN_PART = 65_536
 CELLS = 1024
 
 
-def source_targets(sizes: DataFrame, weight: Column, repeats: int = REPEATS) -> DataFrame:
+def source_targets(sizes: DataFrame, weight: str, repeats: int = REPEATS) -> DataFrame:
     """One row per source: `number` (from 1, by code point, null last), `source_size`, `target` words.
 
-    `weight` is an expression over `source` and `number`; a source without a positive one gets nothing.
+    `weight` is a SQL expression over `source` and `number`; a source without a positive one gets nothing.
     The table has a row for each source, not for each document, so one task can order it.
 
     Sources are filled like vessels up to one level, the target per unit of weight. Those
     that are full at it are the first in the order of the level at which they are full."""
     known = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     known = known.withColumn("number", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())))
-    known = known.withColumn("weight", F.greatest(F.coalesce(weight.cast("double"), F.lit(0.0)), F.lit(0.0)))
+    known = known.withColumn("weight", F.greatest(F.coalesce(F.expr(weight).cast("double"), F.lit(0.0)), F.lit(0.0)))
     known = known.withColumn("most", F.when(F.col("weight") > 0, repeats * F.col("source_size")).otherwise(0))
     by_level = Window.orderBy(F.coalesce(F.try_divide("most", "weight"), F.lit(0.0)), "number")
     rest = F.sum("source_size").over(Window.partitionBy()) - F.coalesce(
@@ -72,7 +72,7 @@ def slots_of_sources(targets: DataFrame, slots: int) -> DataFrame:
 
 
 def mix_sources(
-    docs: DataFrame, weight: Column, repeats: int = REPEATS, block_words: int = BLOCK_WORDS, seed: int = 0
+    docs: DataFrame, weight: str, repeats: int = REPEATS, block_words: int = BLOCK_WORDS, seed: int = 0
 ) -> DataFrame:
     """The mix as pieces of documents, and the documents that are not in it.
 

@@ -112,7 +112,7 @@ def license_notices(spark: SparkSession, base: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, base: str) -> DataFrame:
     """How many words of every document a mix takes in which the sources weigh 1, 2 and 3 in turn."""
-    return mixing.words_taken(mixing.mix_sources(documents(spark, base), (F.col("number") - 1) % 3 + 1))
+    return mixing.words_taken(mixing.mix_sources(documents(spark, base), "(number - 1) % 3 + 1"))
 
 
 def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:

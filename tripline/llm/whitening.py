@@ -74,7 +74,7 @@ def _refined(matrix: np.ndarray, found: np.ndarray, low: float, high: float, lea
             vector = vector / np.linalg.norm(vector)
         value = float(vector @ matrix @ vector)
         if near:
-            return (value, vector) if low - least <= value <= high + least else None
+            return (value, vector) if low - least / 2 <= value <= high + least / 2 else None
         near = np.linalg.norm(matrix @ vector - value * vector) <= least  # one more step gives all digits
         if near or step >= 3:
             shift = value
