@@ -51,5 +51,5 @@ def test_nothing_varies(spark, vectors):
 
 
 def test_entries_too_large_for_the_deviation(spark):
-    found = whitening.whiten(frame(spark, [[1e12, 0.0], [0.0, 1.0], [1.0, 3.0]])).collect()
+    found = whitening.whiten(frame(spark, [[1e12, 0.0], [0.0, 1e12], [1e12, 3e12]])).collect()
     assert len(found) == 6 and all(r["deviation"] is None for r in found)
