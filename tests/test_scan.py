@@ -41,13 +41,19 @@ def test_late_flags_equal_model(spark, odd_base, replay):
 
 
 def test_one_shuffle_of_the_packet_rows(spark, small_base):
-    """The packet rows are exchanged once, on (vin, chunk); no Python runs in the plan."""
+    """The packet rows are parsed and exchanged once, on (vin, chunk); no Python runs in the plan; nothing stays in memory."""
+    kept = spark.sparkContext._jsc.getPersistentRDDs().size()
     run = run_from_folder(spark, small_base, TripParams())
-    plan = run.scan._jdf.queryExecution().executedPlan().toString()
+    assert run.scan.count() > 0
+    df = run.scan.select("*")
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
-    exchanges = re.findall(r"Exchange hashpartitioning\((.*?)\), ENSURE", plan)
-    assert any(re.match(r"vin#\d+, chunk#", e) for e in exchanges)
-    assert not any("seq#" in e for e in exchanges)  # copies are dropped in the slices, not by a shuffle of their own
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?)\), (\w+), \[plan_id=(\d+)", plan)
+    assert len({number for keys, _, number in shuffles if re.match(r"vin#\d+, chunk#", keys)}) == 1
+    assert plan.count("from_json(") == 1
+    assert not any("seq#" in keys for keys, _, _ in shuffles)  # copies are dropped in the slices, not by a shuffle of their own
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept
 
 
 def test_heavily_redelivered_packet_counts_once(spark):

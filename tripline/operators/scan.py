@@ -31,7 +31,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,13 +87,19 @@ def readings(params: TripParams) -> tuple[Reading, ...]:
 
 
 def with_chunks(packets: DataFrame, params: TripParams) -> DataFrame:
-    """Arrival ms and slice number; shuffles the rows once on (vin, chunk)."""
-    arrival = epoch_ms(F.col("system_time"))
-    return (
-        packets.withColumn("arrival_ms", arrival)
-        .withColumn("chunk", F.floor(F.col("arrival_ms") / F.lit(params.chunk_ms)).cast("bigint"))
-        .repartition("vin", "chunk")
-    )
+    """Arrival ms and slice number; shuffles the rows once on (vin, chunk).
+
+    The scan reads the shuffled rows several times, each time other columns of
+    them. They travel as one array cell, which the optimizer does not prune, so
+    that all readers ask for the same shuffle: Spark then runs it, and the
+    payload parsing before it, once, and nothing has to be kept in memory."""
+    rows = packets.withColumn("arrival_ms", epoch_ms(F.col("system_time")))
+    # Never null, so that no reader filters before the shuffle what another one does not.
+    chunk = F.coalesce(F.floor(F.col("arrival_ms") / F.lit(params.chunk_ms)), F.lit(0)).cast("bigint")
+    rows = rows.withColumn("chunk", chunk)
+    others = [c for c in rows.columns if c not in ("vin", "chunk")]
+    packed = rows.select("vin", "chunk", F.array(F.struct(*others)).alias("packet"))
+    return packed.repartition("vin", "chunk").select("vin", "chunk", F.inline("packet"))
 
 
 def _slice_window() -> Window:
@@ -120,12 +125,6 @@ def mark_late(fleet_packets: DataFrame, params: TripParams) -> DataFrame:
     rows = rows.withColumn("_is_copy", F.coalesce(F.lag("seq").over(w) == F.col("seq"), F.lit(False)))
     rows = rows.withColumn("_local_pmax", F.max("obd_time").over(w.rowsBetween(_UNB, -1)))
     rows = rows.where(~F.col("_is_copy")).drop("_is_copy")
-    # The slice summaries and the final rows both read these rows; keeping
-    # them (memory, spilling to disk) avoids reading and parsing the raw
-    # payloads twice and keeps the (vin, chunk) partitioning. A lost executor
-    # recomputes its partitions from the lineage.
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-
     summary = rows.groupBy("vin", "chunk").agg(F.max("obd_time").alias("_cmax"))
     carry = summary.select(
         "vin",
