@@ -1,8 +1,5 @@
 """What the stream reads: folders and single files, packets out of arrival order, restarts. All packets are made up."""
 
-import time
-from threading import Event
-
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -53,25 +50,6 @@ def test_folder_and_single_file_give_the_same_stream(spark, tmp_path):
     assert decoded(spark, tmp_path / "a") == decoded(spark, tmp_path / "b") == list(range(6))
 
 
-def test_live_job_reads_the_register_anew(spark, tmp_path):
-    """A truck changes its team and another leaves the fleet while their trips are open."""
-    source, work, stop = str(tmp_path / "source"), str(tmp_path / "work"), Event()
-    now = int(time.time() * 1000)
-    began = now - 20 * 60_000
-    put(spark, [packet(1, began), packet(2, began, vin="VIN-B")], source)
-    registers = [TRUCKS, [(1, "VIN-A", 10, 7, False)]]
-
-    def read_trucks():
-        rows = registers.pop(0)
-        if not registers:
-            stop.set()
-        return spark.createDataFrame(rows, TRUCK_SCHEMA)
-
-    jobs.run_trip_job(spark, source, read_trucks, f"{work}/out", f"{work}/ckpt", stop, every_seconds=0)
-    table = jobs.trip_table_of(jobs.emission_log_of(spark, f"{work}/out")).collect()
-    assert [(r["vin"], r["team_id"], r["stop_obd_timestamp"]) for r in table] == [("VIN-A", 7, began + 15 * 60_000)]
-
-
 def test_start_positions(spark):
     """Shard 0 was read up to seq 2, shard 1 never, shard 2 up to seq 1 and has nothing new since the start time."""
     rows = [(n, shard, *packet(n, T0 + 1000 * n)[2:]) for shard, last in ((0, 4), (1, 4), (2, 2)) for n in range(1, last + 1)]

@@ -13,17 +13,13 @@ read the packet table of a folder as the stream and return the final table.
 
 from __future__ import annotations
 
-import time
-from collections.abc import Callable
-from threading import Event
-
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.operators import decode, fleet, trips
-from tripline.params import FIFTEEN_MINUTES_MS, TRIP_EVENT_CODE, TripParams
-from tripline.plans.batch import last_positions_of, merge_trips, series_caps
+from tripline.params import TRIP_EVENT_CODE, TripParams
+from tripline.plans.batch import last_positions_of, series_caps
 from tripline.plans.pipeline import with_caps
 from tripline.plans.reports import consumer_lag_of
 from tripline.session import new_work_dir
@@ -69,7 +65,7 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
     return files.getFileStatus(place).isDirectory()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     place, files = _place(spark, path)
     return files.exists(place)
 
@@ -121,7 +117,7 @@ def _unique_packets(packets: DataFrame) -> DataFrame:
 def run_packet_decode(spark: SparkSession, source: str, out_dir: str, checkpoint: str, as_of_ms: int | None = None,
                       max_files_per_trigger: int | None = None) -> str:
     """Decode a packet stream into `decoded/` and `rejects/` (one row per seq)."""
-    as_of = as_of_ms if as_of_ms is not None else _now_ms(spark)
+    as_of = as_of_ms if as_of_ms is not None else now_ms(spark)
     stream = packet_stream(spark, source, max_files_per_trigger)
     rows = _unique_packets(decode.classified(stream, as_of, TRIP_EVENT_CODE)).drop("clock")
 
@@ -139,7 +135,7 @@ def run_packet_decode(spark: SparkSession, source: str, out_dir: str, checkpoint
     return out_dir
 
 
-def _now_ms(spark: SparkSession) -> int:
+def now_ms(spark: SparkSession) -> int:
     return int(spark.range(1).select(F.unix_millis(F.current_timestamp())).first()[0])
 
 
@@ -176,7 +172,7 @@ def trip_state_stream(
     move the timers when no packet does.
     """
     _set_state_store(spark)
-    rows = decode.decoded_rows(stream, as_of_ms if as_of_ms is not None else _now_ms(spark))
+    rows = decode.decoded_rows(stream, as_of_ms if as_of_ms is not None else now_ms(spark))
     if clock is not None:
         rows = rows.unionByName(clock.withColumn("vin", F.lit("")), allowMissingColumns=True)
     members = _unique_packets(rows).join(fleet.fleet_dim(trucks), "vin")
@@ -225,7 +221,7 @@ def run_trip_stream(
     timers up to it fire; packets that arrived over an hour before it are late
     from then on. With `starts` (see `start_positions`) each shard is read from its
     start position."""
-    if not _exists(spark, f"{out_dir}/clock"):
+    if not exists(spark, f"{out_dir}/clock"):
         _start_output(spark, f"{out_dir}/log", OUTPUT_SCHEMA)
         _set_clock(spark, out_dir, 0)
     clock = spark.readStream.schema("system_time timestamp").parquet(f"{out_dir}/clock")
@@ -268,29 +264,6 @@ def from_start(packets: DataFrame, starts: DataFrame) -> DataFrame:
     return joined.where(F.col("after_seq").isNull() | wanted).select(*packets.columns)
 
 
-def run_trip_job(
-    spark: SparkSession,
-    source: str,
-    read_trucks: Callable[[], DataFrame],
-    out_dir: str,
-    checkpoint: str,
-    stop: Event,
-    every_seconds: float = 300,
-    max_files_per_trigger: int | None = None,
-) -> None:
-    """The live trip job: runs until `stop` is set.
-
-    Every `every_seconds` it reads the fleet register anew (`read_trucks`) and
-    takes in the packets that have come since. `trip_table_of` the emission log
-    is the trip table as of the last micro-batch. Packets must be live: idle
-    timers run up to the time at which the last pass began."""
-    while not stop.is_set():
-        began, began_ms = time.monotonic(), _now_ms(spark)
-        run_trip_stream(spark, source, read_trucks(), out_dir, checkpoint, max_files_per_trigger)
-        _set_clock(spark, out_dir, began_ms)
-        stop.wait(max(0.0, every_seconds - (time.monotonic() - began)))
-
-
 def emission_log_of(spark: SparkSession, out_dir: str) -> DataFrame:
     return _read_batches(spark, f"{out_dir}/log", OUTPUT_SCHEMA)
 
@@ -313,19 +286,6 @@ def _stream_run(spark: SparkSession, base: str, params: TripParams = TripParams(
     return emission_log_of(spark, f"{work}/out")
 
 
-def trip_route_stream(spark: SparkSession, base: str) -> DataFrame:
-    """The live trip job over the packet table read as a stream: the trip table.
-
-    After the last packet the clock runs on for one idle period, so that every
-    trip has an emission. Rejected packets are written by the decoding query
-    beside it."""
-    work = new_work_dir(spark, "trip-route-stream")
-    as_of = decode.resolve_as_of(read_packets(spark, base), None)
-    run_packet_decode(spark, table_path(base, "telemetry_packets"), f"{work}/decode", f"{work}/decode-ckpt", as_of)
-    trip_table_of(_stream_run(spark, base, run_on_ms=FIFTEEN_MINUTES_MS)).write.parquet(f"{work}/trips")
-    return spark.read.parquet(f"{work}/trips")
-
-
 def trip_route_stream_consumption(spark: SparkSession, base: str) -> DataFrame:
     """Trips of the live job with the fuel, urea and electricity that they had used when first emitted."""
     log = _stream_run(spark, base, TripParams(consumption=True))
@@ -335,62 +295,6 @@ def trip_route_stream_consumption(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def trip_route_subscription(
-    spark: SparkSession, base: str, subscription_id: str = "sub-trip-route", start_ms: int | None = None
-) -> DataFrame:
-    """The stored trip table after a subscription's packets, from its start position on, went through the live job.
-
-    The position reached is part of the stream's checkpoint."""
-    work = new_work_dir(spark, "trip-subscription")
-    packets = read_packets(spark, base)
-    as_of = decode.resolve_as_of(packets, None)
-    # Written first, so that its size is known and it is sent to the packets, not they to it.
-    start_positions(packets, read_table(spark, base, "queue_offsets"), subscription_id, start_ms).write.parquet(f"{work}/starts")
-    run_trip_stream(
-        spark, table_path(base, "telemetry_packets"), read_table(spark, base, "trucks"), f"{work}/out", f"{work}/ckpt",
-        as_of_ms=as_of, clock_to_ms=as_of, starts=spark.read.parquet(f"{work}/starts"),
-    )
-    found = trip_table_of(emission_log_of(spark, f"{work}/out"))
-    return merge_trips(spark, read_table(spark, base, "trip_store"), found, None, work).select(
-        "id", "vin", "start_obd_timestamp", "end_obd_timestamp", "mileage", "max_speed", "delay_time",
-        "stop_obd_timestamp", "stop_time", "truck_id", "create_time", "update_time",
-    )
-
-
-def trip_route_restart(spark: SparkSession, base: str, stop_after_seq: int | None = None) -> DataFrame:
-    """The trip table after the job was stopped midway and started again from its checkpoint.
-
-    Packets up to `stop_after_seq` (by default about half) lie in the source
-    folder for the first run; the rest are added before the second."""
-    packets = read_packets(spark, base)
-    if stop_after_seq is None:
-        stop_after_seq = packets.select(F.percentile_approx("seq", 0.5)).first()[0]
-    work = new_work_dir(spark, "trip-route-restart")
-    trucks, as_of = read_table(spark, base, "trucks"), decode.resolve_as_of(packets, None)
-    for part, clock_to in ((F.col("seq") <= stop_after_seq, None), (F.col("seq") > stop_after_seq, as_of + FIFTEEN_MINUTES_MS)):
-        packets.where(part).write.mode("append").parquet(f"{work}/source")
-        run_trip_stream(spark, f"{work}/source", trucks, f"{work}/out", f"{work}/ckpt", as_of_ms=as_of, clock_to_ms=clock_to)
-    return trip_table_of(emission_log_of(spark, f"{work}/out")).select(
-        "vin", "start_obd_timestamp", "end_obd_timestamp", "mileage", "max_speed", "delay_time", "truck_id", "run_time",
-    )
-
-
-def stream_trip_closed(spark: SparkSession, base: str) -> DataFrame:
-    """Trips closed by the next trip of their vehicle, from the stream."""
-    log = _stream_run(spark, base)
-    gaps = log.where(F.col("kind") == "gap")
-    return gaps.select(
-        "vin",
-        "start_obd_timestamp",
-        "end_obd_timestamp",
-        "stop_obd_timestamp",
-        (F.col("stop_obd_timestamp") - F.col("end_obd_timestamp")).alias("stop_time"),
-        F.col("run_mileage").alias("mileage"),
-        F.col("run_max_speed").alias("max_speed"),
-        F.col("run_delay").alias("delay_time"),
-    )
-
-
 def stream_late_packet_drop(spark: SparkSession, base: str) -> DataFrame:
     """Accepted packets of the stream (late packets dropped by per-vehicle state)."""
     log = _stream_run(spark, base)
@@ -503,7 +407,7 @@ def run_config_refresh(spark: SparkSession, source: str, base: str, out_dir: str
 
     Run with a five-minute processing-time trigger, every batch sees the
     register and standards as they are at that moment."""
-    as_of = as_of_ms if as_of_ms is not None else _now_ms(spark)
+    as_of = as_of_ms if as_of_ms is not None else now_ms(spark)
     stream = packet_stream(spark, source, max_files_per_trigger)
     dec = _unique_packets(decode.decoded_rows(stream, as_of)).drop("clock")
 
