@@ -39,6 +39,8 @@ from tripline.session import checkpoint_root
 #: Two sets link when LEAST_SHARE[1] * intersection >= LEAST_SHARE[0] * union.
 LEAST_SHARE = (75, 100)
 SMALL_SET = 32
+#: Bytes of a set's marks: one bit for each shingle, at a place that its hash names.
+MARK_BYTES = 256
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -64,8 +66,15 @@ def named_sets(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInPandas(run, "doc_id bigint, n_shingles bigint, set_id bigint")
 
 
+def marks(shingles: np.ndarray) -> bytes:
+    """The places of the shingles as bits."""
+    bits = np.zeros(8 * MARK_BYTES, np.uint8)
+    bits[(mixed(shingles, 77) % np.uint64(len(bits))).astype(np.int64)] = 1
+    return np.packbits(bits).tobytes()
+
+
 def shared_shingles(docs: DataFrame) -> DataFrame:
-    """The sets that may have a similar partner: `set_id`, `size`, their shared `shingles` (packed, the rarest first) and how `common` these are.
+    """The sets that may have a similar partner: `set_id`, `size`, their shared `shingles` (packed, the rarest first), the `marks` of these and how `common` they are.
 
     Blocks of shingles report packed rows to blocks of sets, where each set is
     put together. Within its block a shingle is named by 40 bits of its hash; two
@@ -122,15 +131,16 @@ def shared_shingles(docs: DataFrame) -> DataFrame:
         shingles = shingles[np.lexsort((shingles, sharing, owner))]
         ends = np.cumsum(found)
         kept = np.flatnonzero(found * whole >= sizes * least)
+        of_set = [shingles[ends[i] - found[i] : ends[i]] for i in kept]
         return pd.DataFrame(
-            {"set_id": names[kept], "size": sizes[kept], "common": common[kept],
-             "shingles": [shingles[ends[i] - found[i] : ends[i]].tobytes() for i in kept]}
+            {"set_id": names[kept], "size": sizes[kept], "common": common[kept], "shingles": [s.tobytes() for s in of_set],
+             "marks": [marks(s) for s in of_set]}
         )
 
     schema = "block int, sets binary, sizes binary, counts binary, shingles binary"
     found = docs.select("text").mapInPandas(deal, schema).groupBy("block")
     by_set = found.applyInPandas(shared, "part int, sets binary, sizes binary, counts binary, shingles binary, sharing binary")
-    return by_set.groupBy("part").applyInPandas(whole_sets, "set_id bigint, size bigint, common double, shingles binary")
+    return by_set.groupBy("part").applyInPandas(whole_sets, "set_id bigint, size bigint, common double, shingles binary, marks binary")
 
 
 def mixed(values: np.ndarray, salt: int) -> np.ndarray:
@@ -286,9 +296,19 @@ def separated_pairs(sets: DataFrame, rooted: DataFrame) -> DataFrame:
 
 
 def similar_pairs(sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs whose sets are similar enough, by their exact intersection."""
+    """The pairs whose sets are similar enough, by their exact intersection.
+
+    The marks go to every pair first, the sets only to those that these leave open: a shingle whose place is
+    not marked in the other set is certainly not in the intersection."""
     least, whole = LEAST_SHARE
 
+    @F.pandas_udf("boolean")
+    def open_pair(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series, found_a: pd.Series, found_b: pd.Series) -> pd.Series:
+        x, y = (unpacked(c, np.uint8).reshape(len(a), MARK_BYTES) for c in (a, b))
+        alone = lambda own, other: np.bitwise_count(own & ~other).sum(axis=1, dtype=np.int64)
+        most = np.minimum(found_a - alone(x, y), found_b - alone(y, x))
+        return whole * most >= least * (size_a + size_b - most)
+
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series) -> pd.Series:
         out = []
@@ -297,11 +317,15 @@ def similar_pairs(sets: DataFrame, pairs: DataFrame) -> DataFrame:
             out.append(whole * both >= least * (m + n - both))
         return pd.Series(out, dtype=bool)
 
-    side = lambda name: sets.select(F.col("set_id").alias(name), F.col("size").alias(f"size_{name}"), F.col("shingles").alias(f"set_{name}"))
-    near = pairs.join(sets.select(F.col("set_id").alias("a"), F.col("size").alias("m")), "a").join(
-        sets.select(F.col("set_id").alias("b"), F.col("size").alias("n")), "b"
-    ).where(F.least("m", "n") * whole >= F.greatest("m", "n") * least)
-    full = near.select("a", "b").join(side("a"), "a").join(side("b"), "b")
+    found = (F.length("shingles") / 8).cast("bigint")
+    light = lambda name: sets.select(
+        F.col("set_id").alias(name), F.col("size").alias(f"size_{name}"), found.alias(f"found_{name}"), F.col("marks").alias(f"marks_{name}")
+    )
+    near = pairs.join(light("a"), "a").join(light("b"), "b")
+    near = near.where(F.least("size_a", "size_b") * whole >= F.greatest("size_a", "size_b") * least)
+    near = near.where(open_pair("marks_a", "marks_b", "size_a", "size_b", "found_a", "found_b")).select("a", "b", "size_a", "size_b")
+    side = lambda name: sets.select(F.col("set_id").alias(name), F.col("shingles").alias(f"set_{name}"))
+    full = near.join(side("a"), "a").join(side("b"), "b")
     return full.where(similar("set_a", "set_b", "size_a", "size_b")).select("a", "b")
 
 
