@@ -10,6 +10,7 @@ once, and the islands' best solutions then meet and are crossed once more.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -21,6 +22,9 @@ from pyspark.sql import functions as F
 
 END_ID = 2
 SEQUENCE_TOKENS = 1024
+# White space in long runs is encoded apart: the pattern's matcher cannot look back over a million characters.
+SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LONG_SPACE = re.compile(f"[{SPACE}]{{10000,}}")
 #: How byte-level vocabularies cut a text into pieces before merging.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -41,6 +45,16 @@ def load_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
     return {bytes(map(symbols.__getitem__, t)): i for t, i in told["model"]["vocab"].items() if t not in special}, special
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a whole text. A run of white space is one piece, but for its last character if more text follows."""
+    parts, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        parts += [encoding.encode_to_numpy(text[at : run.start()], allowed_special="all"), encoding._encode_single_piece(text[run.start() : end])]
+        at = end
+    return np.concatenate([*parts, encoding.encode_to_numpy(text[at:], allowed_special="all"), [END_ID]]).astype("<u4")
+
+
 def token_pieces(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """Every document's ids (and the end id) as pieces of at most `size` tokens.
 
@@ -54,7 +68,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS)
         for frame in frames:
             rows = []
             for doc_id, text in zip(frame["doc_id"], frame["text"]):
-                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), END_ID).astype("<u4")
+                ids = token_ids(encoding, text or "")
                 cuts = [0, *range((len(ids) - 1) % size + 1, len(ids) + 1, size)]
                 rows += [(doc_id, p, a, b - a, zlib.crc32(ids[a:b].tobytes())) for p, (a, b) in enumerate(zip(cuts, cuts[1:]))]
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
@@ -189,4 +203,6 @@ def pack_documents(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS
     """All documents packed into sequences of at most `size` tokens: one row per piece.
 
     A null or empty text is a piece of one token, the end id."""
-    return pack_pieces(token_pieces(docs, vocabulary, size), 2 * docs.count(), size)
+    # About four characters make a token; long documents are many pieces.
+    rows = docs.agg(F.sum(1 + F.coalesce(F.length("text"), F.lit(0)) / (4 * size))).first()[0] or 0
+    return pack_pieces(token_pieces(docs, vocabulary, size), rows, size)
