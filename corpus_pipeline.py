@@ -15,8 +15,13 @@ from tripline.session import new_work_dir
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier, trained on the labels, does not reject."""
-    machine = quality_model.train_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    """Documents that the quality classifier, trained on the labels, does not reject.
+
+    Without labels for any of the documents there is nothing to judge by, and all are kept."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where("quality in (0, 1)")
+    if labels.join(docs.select("doc_id"), "doc_id", "left_semi").isEmpty():
+        return docs
+    machine = quality_model.train_quality(docs, labels)
     return docs.where(quality_model.score_column(machine)("text") >= LEAST_QUALITY)
 
 
