@@ -3,9 +3,11 @@
 The filter holds no counts but statements "this n-gram occurs at least 2^q
 times": an n-gram is entered once for each q up to its count's logarithm, and
 its count is read back by asking for one q after another. All words and word
-pairs of the training texts are entered. The filter grows with the corpus and is never in one place: each task makes the region of the n-grams
-that are dealt to it and asks it for those that the texts have; the answers go
-back to the texts, slice by slice.
+pairs of the training texts are entered. The filter grows with the corpus and is never in one place: each task makes
+the region of the n-grams that are dealt to it and asks it for those that the
+texts have; the answers go back to the texts, slice by slice. Whatever stands before, the
+probabilities of all next tokens add up to 1 at most, but for n-grams that the
+filter takes for known ones.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from tripline.session import checkpoint_root
 TEXT_END = np.uint64(xxhash.xxh3_64_intdigest(b"", seed=1))
 PROBES = 5
 BITS = 8
-PAIR_WEIGHT = 0.2
+PAIR_WEIGHT = 0.35
 
 
 def tokens_of(part: pd.DataFrame, known: WordHashes) -> tuple[np.ndarray, np.ndarray]:
@@ -113,6 +115,15 @@ def counts_of(levels: np.ndarray) -> np.ndarray:
     return np.where(levels > 0, (3 * 2.0 ** (levels.astype(np.int64) - 1) - 1) / 2, 0.0)
 
 
+def pair_shares(pair_levels: np.ndarray, word_levels: np.ndarray) -> np.ndarray:
+    """How much of a word's occurrences a pair that begins with it makes up, at least.
+
+    The least count of the pair's level over the greatest of the word's: so the shares of all pairs of a word,
+    which together occur as often as it does, never add up to more than 1."""
+    least = np.where(pair_levels > 0, 2.0 ** (pair_levels.astype(np.int64) - 1), 0.0)
+    return np.minimum(least / (2.0 ** np.maximum(word_levels, 1).astype(np.int64) - 1), 1.0)
+
+
 def slice_name(part: pd.DataFrame) -> int:
     ids, keys = part["doc_id"].to_numpy(np.int64).tobytes(), part["key"].to_numpy(np.int64).tobytes()
     return xxhash.xxh3_64_intdigest(ids + keys) - 2**63
@@ -163,14 +174,18 @@ def tally(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
     for name, own, own_pairs in zip(group["slice"], group["words"], group["pairs"]):
         mine, w = at[w : w + len(own) // 8], w + len(own) // 8
         my_pairs, p = pair_at[p : p + len(own_pairs) // 6], p + len(own_pairs) // 6
-        rows.append((key[0], name, planes(totals[mine]), levels[mine].tobytes(), pair_levels[my_pairs].tobytes(), 0, 0))
-    out = pd.DataFrame(rows, columns=["block", "slice", "totals", "levels", "pair_levels", "tokens", "distinct"])
+        rows.append((key[0], name, planes(totals[mine]), levels[mine].tobytes(), pair_levels[my_pairs].tobytes(), 0, 0, 0.0))
+    out = pd.DataFrame(rows, columns=["block", "slice", "totals", "levels", "pair_levels", "tokens", "distinct", "mass"])
     out.loc[0, ["tokens", "distinct"]] = int(totals.sum()), int(learned.sum())
+    out.loc[0, "mass"] = float((counts_of(levels[learned]) + 1).sum())
     return out
 
 
-def slice_scores(blocks: int, tokens: int, distinct: int):
-    """Scores of a slice's texts from the answers of all blocks, under a mixture of pair and single-word estimates."""
+def slice_scores(blocks: int, tokens: int, distinct: int, mass: float):
+    """Scores of a slice's texts from the answers of all blocks, under a mixture of pair and single-word estimates.
+
+    `mass` is the sum of what the filter says of all training words, each plus one: the single-word
+    estimates of these and of one unknown word add up to 1."""
     kind = np.min_scalar_type(blocks)
 
     def back(answers: np.ndarray, homes: bytes) -> np.ndarray:
@@ -190,13 +205,14 @@ def slice_scores(blocks: int, tokens: int, distinct: int):
         out = []
         for r in group[asked].itertuples():
             totals = back(np.concatenate([from_planes(x) for x in answers["totals"]]), r.word_homes)
-            single = counts_of(back(unpacked(answers["levels"], np.uint8), r.word_homes))
-            pair = counts_of(back(unpacked(answers["pair_levels"], np.uint8), r.pair_homes))
+            levels = back(unpacked(answers["levels"], np.uint8), r.word_homes)
+            pair_levels = back(unpacked(answers["pair_levels"], np.uint8), r.pair_homes)
             at, starts = from_planes(r.places), from_planes(r.starts)
             before, after, pair_at = distinct_pairs(at)
-            pair = np.minimum(pair, np.minimum(single[before], single[after]))
-            smooth = (single[after] + 1) / (tokens + distinct + 1)
-            logs = np.log10(PAIR_WEIGHT * pair / np.maximum(single[before], 1) + (1 - PAIR_WEIGHT) * smooth)
+            # A pair is not found more often than either of its words.
+            pair_levels = np.minimum(pair_levels, np.minimum(levels[before], levels[after]))
+            smooth = (counts_of(levels[after]) + 1) / (mass + 1)
+            logs = np.log10(PAIR_WEIGHT * pair_shares(pair_levels, levels[before]) + (1 - PAIR_WEIGHT) * smooth)
             base = np.log10((totals + 1) / (tokens + distinct + 1))
             of_text = lambda values: np.add.reduceat(values, starts[:-1])
             out.append(pd.DataFrame(
@@ -237,15 +253,15 @@ def score_documents(docs: DataFrame, training: str = "true") -> DataFrame:
     tallied = (
         rows.mapInPandas(each_slice(deal_grams), "block int, slice bigint, words binary, learned binary, pairs binary, pair_learned binary")
         .groupBy("block")
-        .applyInPandas(tally, "block int, slice bigint, totals binary, levels binary, pair_levels binary, tokens bigint, distinct bigint")
+        .applyInPandas(tally, "block int, slice bigint, totals binary, levels binary, pair_levels binary, tokens bigint, distinct bigint, mass double")
         .checkpoint()
     )
-    tokens, distinct = (x or 0 for x in tallied.agg(F.sum("tokens"), F.sum("distinct")).first())
+    tokens, distinct, mass = (x or 0 for x in tallied.agg(F.sum("tokens"), F.sum("distinct"), F.sum("mass")).first())
     placed = rows.mapInPandas(
         each_slice(place_tokens),
         "slice bigint, ids binary, training binary, starts binary, places binary, word_homes binary, pair_homes binary",
     )
-    return placed.unionByName(tallied.drop("tokens", "distinct"), allowMissingColumns=True).groupBy("slice").applyInPandas(
-        slice_scores(blocks, tokens, distinct),
+    return placed.unionByName(tallied.drop("tokens", "distinct", "mass"), allowMissingColumns=True).groupBy("slice").applyInPandas(
+        slice_scores(blocks, tokens, distinct, mass),
         "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",
     )
