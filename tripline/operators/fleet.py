@@ -127,6 +127,28 @@ def fleet_validity_intervals(changes: DataFrame) -> DataFrame:
     )
 
 
+def history_of_polls(polls: DataFrame, times: DataFrame, key: str = "id") -> DataFrame:
+    """The history of a table without a change log, from repeated full reads of it.
+
+    `polls` has the rows that each read gave, with its time `polled_at`; `times` has the times of all reads,
+    those that gave nothing included. One row per `key` and unbroken run of reads with the same values:
+    `valid_from` is the run's first read, `valid_to` the first one after it, null if there is none yet.
+    What changed and was undone between two reads leaves no trace."""
+    values = [c for c in polls.columns if c not in (key, "polled_at")]
+    order = Window.orderBy("polled_at")  # one row per read, however large the table
+    numbered = times.select("polled_at").distinct().select(
+        "polled_at", F.row_number().over(order).alias("_n"), F.lead("polled_at").over(order).alias("_next")
+    )
+    rows = polls.join(numbered, "polled_at").withColumn("_values", F.struct(*values))
+    w = Window.partitionBy(key).orderBy("_n")
+    goes_on = (F.lag("_n").over(w) == F.col("_n") - 1) & F.lag("_values").over(w).eqNullSafe(F.col("_values"))
+    rows = rows.withColumn("_new", F.when(F.coalesce(goes_on, F.lit(False)), 0).otherwise(1))
+    rows = rows.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    last = F.max_by(F.struct(F.col("_next").alias("valid_to"), *values), "_n").alias("_last")
+    runs = rows.groupBy(key, "_run").agg(F.min("polled_at").alias("valid_from"), last)
+    return runs.select(key, *[f"_last.{v}" for v in values], "valid_from", "_last.valid_to")
+
+
 def fleet_vin_intervals(changes: DataFrame) -> DataFrame:
     """The fleet lookup (`fleet_dim`) through time, one row per vin and interval.
 

@@ -8,6 +8,9 @@ fresh folder below the session's checkpoint folder.
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -151,9 +154,9 @@ def packets_with_snapshot(spark: SparkSession, base: str, as_of_ms: int | None =
     as_of = decode.resolve_as_of(p, as_of_ms)
     ch = read_table(spark, base, "truck_changes")
     t0 = fleet.first_snapshot_ms(ch)
+    if t0 is None:  # no change, no snapshot: every packet is earlier than the first one
+        t0 = 2**62
     dec = decode.packet_projection(p, as_of)
-    if t0 is None:
-        return dec.limit(0).select("seq", "vin")
     arrival = epoch_ms(F.col("system_time"))
     snap = dec.withColumn("snapshot_ms", fleet.snapshot_of(arrival, t0, FIVE_MINUTES_MS)).where(
         F.col("snapshot_ms").isNotNull()
@@ -245,24 +248,30 @@ def packets_with_caps(spark: SparkSession, base: str, as_of_ms: int | None = Non
     )
 
 
-def polled_fleet_scan(spark: SparkSession, base: str, rounds: int = 3) -> DataFrame:
-    """Re-run the fleet query once per round, every mapped row emitted each time.
+def poll(read: Callable[[], DataFrame], out_dir: str, rounds: int, every_seconds: float = 0.0) -> DataFrame:
+    """Read a table anew `rounds` times, `every_seconds` apart, and keep what each `round` gave.
 
-    The table is read afresh in every round (its own scan per round), so rows
-    written between rounds are seen; the mapper drops rows without a team.
-    """
-    out = None
-    for r in range(1, int(rounds) + 1):
-        t = read_table(spark, base, "trucks").where(F.col("deleted") == F.lit(False))
-        mapped = t.where(F.col("team_id").isNotNull()).select(
-            F.lit(r).alias("round"),
-            "vin",
-            F.col("id").alias("truck_id"),
-            "company_id",
-            "team_id",
-        )
-        out = mapped if out is None else out.unionByName(mapped)
-    return out
+    A round's rows are written before the next one begins, so each sees the table as it is at its own time.
+    A round that is run again replaces its own rows."""
+    spark = None
+    for number in range(1, int(rounds) + 1):
+        began, rows = time.monotonic(), read()
+        spark = rows.sparkSession
+        write_table(rows, f"{out_dir}/round={number}")
+        if number < rounds:
+            time.sleep(max(0.0, every_seconds - (time.monotonic() - began)))
+    return spark.read.parquet(out_dir)
+
+
+def polled_fleet_scan(spark: SparkSession, base: str, rounds: int = 3, every_seconds: float = 1.0) -> DataFrame:
+    """The fleet query run anew in every round, each mapped row emitted each time; rows without a team are dropped."""
+
+    def read() -> DataFrame:
+        kept = read_table(spark, base, "trucks").where((F.col("deleted") == F.lit(False)) & F.col("team_id").isNotNull())
+        return kept.select("vin", F.col("id").alias("truck_id"), "company_id", "team_id")
+
+    found = poll(read, new_work_dir(spark, "polled-fleet"), rounds, every_seconds)
+    return found.select("round", "vin", "truck_id", "company_id", "team_id")
 
 
 # ---- trips -----------------------------------------------------------------
