@@ -8,6 +8,7 @@ common, which rules out nearly all templates before anything is compared.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator
 
 import numpy as np
@@ -158,8 +159,12 @@ def matches(text: str, templates: Templates) -> list[tuple[int, int, int, float]
                 if dice >= LEAST_DICE:
                     found.append((dice, len(wanted), -int(hits[i]), number, size + 1))
     taken: list[tuple[int, int, int, float]] = []
+    covered = [(-1, 0), (len(words), len(words))]  # begins and ends of the passages taken, in order; they do not overlap
     for dice, _, start, number, size in sorted(found, reverse=True):
-        if all(-start + size <= a or -start >= a + n for _, a, n, _ in taken):
+        passage = (-start, -start + size)
+        after = bisect(covered, passage)
+        if covered[after - 1][1] <= passage[0] and passage[1] <= covered[after][0]:
+            covered.insert(after, passage)
             taken.append((number, -start, size, dice))
     return sorted(taken, key=lambda x: x[1])
 
