@@ -49,7 +49,7 @@ def positions(packed: bytes) -> np.ndarray:
 
 
 def deal_phrases(part: pd.DataFrame, known: WordHashes, blocks: int) -> pd.DataFrame:
-    """The phrases of a slice by block, and one row (block 0) that describes the slice itself."""
+    """The phrases of a slice by block, and one row, in any block, that describes the slice itself."""
     part = part.sort_values(["at", "key"], kind="stable")
     docs, keys = part["at"].to_numpy(np.int64), part["key"].to_numpy(np.int64)
     words, bounds = word_hashes(part["text"], known)
@@ -73,7 +73,7 @@ def deal_phrases(part: pd.DataFrame, known: WordHashes, blocks: int) -> pd.DataF
             chosen = whole[at]
             owners, counts = np.unique(docs[owner[chosen]], return_counts=True)
             rows.append((b, name, owners.tobytes(), counts.astype(np.uint32).tobytes(), phrases[chosen].tobytes(), packed_positions(chosen), None, None, None))
-    rows.append((0, name, docs.tobytes(), None, None, None, keys.tobytes(), bounds[1:].astype(np.int64).tobytes(), packed_positions(marked)))
+    rows.append((name % blocks, name, docs.tobytes(), None, None, None, keys.tobytes(), bounds[1:].astype(np.int64).tobytes(), packed_positions(marked)))
     return pd.DataFrame(rows, columns=["block", "slice", "docs", "counts", "phrases", "places", "keys", "ends", "marked"])
 
 
