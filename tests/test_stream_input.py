@@ -1,14 +1,10 @@
 """What the stream reads: folders and single files, packets out of arrival order, restarts. All packets are made up."""
 
-import pytest
-from pyspark.errors import AnalysisException
-
 from test_rules import T0, packet
-from tripline.sources.tables import PACKET_SCHEMA, QUEUE_OFFSET_SCHEMA, TRUCK_SCHEMA
+from tripline.plans.reports import consumer_lag_of
+from tripline.sources.tables import PACKET_SCHEMA, QUEUE_OFFSET_SCHEMA
 from tripline.streaming import jobs
 
-TRUCKS = [(1, "VIN-A", 10, 1, False), (2, "VIN-B", 10, 2, False)]
-
 
 def put(spark, rows, folder):
     spark.createDataFrame(rows, PACKET_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
@@ -29,16 +25,6 @@ def test_equal_and_disordered_arrivals_survive_a_restart(spark, tmp_path):
     assert decoded(spark, f"{work}/out") == [1, 2, 3, 4, 5]
 
 
-def test_trip_stream_keeps_disordered_packets(spark, tmp_path):
-    source, work = str(tmp_path / "source"), str(tmp_path / "work")
-    trucks = spark.createDataFrame(TRUCKS, TRUCK_SCHEMA)
-    for rows in ([packet(1, T0), packet(3, T0 + 9000, vin="VIN-B")], [packet(2, T0 + 8000), packet(1, T0), packet(4, T0 + 9000)]):
-        put(spark, rows, source)
-        jobs.run_trip_stream(spark, source, trucks, f"{work}/out", f"{work}/ckpt", as_of_ms=T0 + 10**9)
-    log = jobs.emission_log_of(spark, f"{work}/out").where("kind = 'packet'").collect()
-    assert sorted(r["seq"] for r in log) == [1, 2, 3, 4]
-
-
 def test_folder_and_single_file_give_the_same_stream(spark, tmp_path):
     rows = [packet(n, T0 + n) for n in range(6)]
     put(spark, rows[:3], str(tmp_path / "table.parquet"))
@@ -68,6 +54,13 @@ def test_start_positions(spark):
     assert read(T0 + 4000) == [(0, 4), *whole, (2, 1), (2, 2)]
 
 
-def test_missing_output_is_an_error(spark, tmp_path):
-    with pytest.raises(AnalysisException):
-        jobs.emission_log_of(spark, str(tmp_path / "nothing")).count()
+def test_lag_counts_copies_once_in_any_batches(spark, tmp_path):
+    """A copy in a later micro-batch is another pending row, but not another pending seq."""
+    offsets = spark.createDataFrame([(1, "s", 0, 1, None), (2, "s", 7, -1, None)], QUEUE_OFFSET_SCHEMA)
+    source, rows = str(tmp_path / "source"), [packet(n, T0 + n) for n in (1, 2, 3, 3, 3, 4)]
+    for part in (rows[:4], rows[4:]):
+        put(spark, part, source)
+        found = jobs.run_consumer_lag(spark, source, offsets, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    want = consumer_lag_of(spark.createDataFrame(rows, PACKET_SCHEMA), offsets)
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    assert [(r["pending_rows"], r["pending_seqs"]) for r in found.orderBy("offset_id").collect()] == [(5, 3), (0, 0)]

@@ -1,4 +1,4 @@
-"""Structured Streaming jobs: decoding, the live trip job and its side tables.
+"""Structured Streaming jobs beside the live trip job: decoding, consumer lag, configuration; what all jobs share.
 
 Sources are file streams of raw packets read with the declared schema, oldest
 files first, so packets arrive in `seq` order. Sinks are `foreachBatch`
@@ -13,28 +13,21 @@ read the packet table of a folder as the stream and return the final table.
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.operators import decode, fleet, trips
-from tripline.params import TRIP_EVENT_CODE, TripParams
-from tripline.plans.batch import last_positions_of, series_caps
-from tripline.plans.pipeline import with_caps
+from tripline.operators import decode, fleet
+from tripline.params import TRIP_EVENT_CODE
+from tripline.plans.batch import series_caps
 from tripline.plans.reports import consumer_lag_of
 from tripline.session import new_work_dir
-from tripline.sources.tables import PACKET_SCHEMA, read_packets, read_table, table_path
-from tripline.streaming import trip_state
-from tripline.streaming.trip_state import OUTPUT_SCHEMA, TripStateProcessor
-
-# The processor runs in Python workers, which need not have this package
-# installed: ship its module by value with the query.
-cloudpickle.register_pickle_by_value(trip_state)
+from tripline.sources.tables import PACKET_SCHEMA, read_table, table_path
 
 #: How far behind the newest arrival a packet may be read.
 DISORDER = "1 hour"
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: What names an offset row of a subscription.
+LAG_KEY = ("offset_id", "subscription_id", "shard_id", "committed_seq")
 
 
 def packet_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -70,33 +63,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(place)
 
 
-def _batch_writer(out_dir: str):
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
-
-    return write
+def version_folder(out_dir: str, version: int) -> str:
+    return f"{out_dir}/v={version:09d}"
 
 
-def _run(stream: DataFrame, sink, checkpoint: str) -> int | None:
-    """Run until the available input is consumed. Returns the last batch id, if any."""
-    q = (
-        stream.writeStream.foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    ids = [p["batchId"] for p in q.recentProgress]
-    return max(ids) if ids else None
-
+def newest_version(spark: SparkSession, out_dir: str, marker: str = "_SUCCESS") -> int | None:
+    """The number of the newest version that is published whole, as `marker` shows. Versions have no gaps, so halving finds it."""
+    published = lambda version: exists(spark, f"{version_folder(out_dir, version)}/{marker}")
+    if not published(0):
+        return None
+    low, high = 0, 1
+    while published(high):
+        low, high = high, 2 * high
+    while high - low > 1:
+        middle = (low + high) // 2
+        low, high = (middle, high) if published(middle) else (low, middle)
+    return low
 
-def _start_output(spark: SparkSession, folder: str, schema) -> None:
-    """An empty first batch, so that a run without input has an output that can be read."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{folder}/batch=-1")
 
-
-def _read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(folder).drop("batch")
+def run_stream(stream: DataFrame, sink, checkpoint: str) -> None:
+    """Give `sink` what the stream holds now, in micro-batches, and wait until it is done."""
+    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def _unique_packets(packets: DataFrame) -> DataFrame:
@@ -131,7 +119,7 @@ def run_packet_decode(spark: SparkSession, source: str, out_dir: str, checkpoint
         ).parquet(f"{out_dir}/rejects/batch={batch_id}")
         df.unpersist()
 
-    _run(rows, sink, checkpoint)
+    run_stream(rows, sink, checkpoint)
     return out_dir
 
 
@@ -146,99 +134,7 @@ def stream_packet_decode(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{work}/out/decoded").drop("batch")
 
 
-# ---- the trip job ------------------------------------------------------------------
-
-
-def _set_state_store(spark: SparkSession) -> None:
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-
-
-def trip_state_stream(
-    spark: SparkSession,
-    stream: DataFrame,
-    trucks: DataFrame,
-    as_of_ms: int | None = None,
-    params: TripParams = TripParams(),
-    caps: DataFrame | None = None,
-    clock: DataFrame | None = None,
-) -> DataFrame:
-    """Packets and trip emissions of the live job, as a stream.
-
-    Raw packets are decoded, redelivered copies dropped, the fleet lookup
-    joined, and each vehicle's packets run through `TripStateProcessor` with
-    arrival-time timers. `caps` (tank caps per series) is needed when
-    `params.consumption` is on. `clock` is a stream of `system_time` values that
-    move the timers when no packet does.
-    """
-    _set_state_store(spark)
-    rows = decode.decoded_rows(stream, as_of_ms if as_of_ms is not None else now_ms(spark))
-    if clock is not None:
-        rows = rows.unionByName(clock.withColumn("vin", F.lit("")), allowMissingColumns=True)
-    members = _unique_packets(rows).join(fleet.fleet_dim(trucks), "vin")
-    if params.consumption:
-        members = with_caps(members, caps)
-    return members.groupBy("vin").transformWithStateInPandas(
-        statefulProcessor=TripStateProcessor(params.gap_ms, params.idle_ms, params.consumption),
-        outputStructType=OUTPUT_SCHEMA,
-        outputMode="Append",
-        timeMode="EventTime",
-    )
-
-
-def _set_clock(spark: SparkSession, out_dir: str, ms: int) -> None:
-    """Let the arrival clock of a trip job run through `ms` the next time that it reads its input."""
-    now = spark.range(1).select(F.timestamp_millis(F.lit(int(ms) + 1)).alias("system_time"))
-    now.write.mode("append").parquet(f"{out_dir}/clock")
-
-
-def _with_current_ids(events: DataFrame, trucks: DataFrame) -> DataFrame:
-    """Idle emissions with the ids that the register holds now, without vehicles that have left it."""
-    ids = ("truck_id", "company_id", "team_id")
-    current = fleet.fleet_dim(trucks).select("vin", F.struct(*ids).alias("current"))
-    idle = F.col("kind") == "idle"
-    joined = events.join(current, "vin", "left").where(~idle | F.col("current").isNotNull())
-    return joined.withColumns({c: F.when(idle, F.col("current")[c]).otherwise(F.col(c)) for c in ids}).drop("current")
-
-
-def run_trip_stream(
-    spark: SparkSession,
-    source: str,
-    trucks: DataFrame,
-    out_dir: str,
-    checkpoint: str,
-    max_files_per_trigger: int | None = None,
-    as_of_ms: int | None = None,
-    params: TripParams = TripParams(),
-    caps: DataFrame | None = None,
-    clock_to_ms: int | None = None,
-    starts: DataFrame | None = None,
-) -> str:
-    """Run the trip job over what `source` holds now; every micro-batch adds its emissions to `out_dir/log`.
-
-    Called again with the same folders it goes on where it stopped. With
-    `clock_to_ms` the arrival clock then runs on through that time, so that idle
-    timers up to it fire; packets that arrived over an hour before it are late
-    from then on. With `starts` (see `start_positions`) each shard is read from its
-    start position."""
-    if not exists(spark, f"{out_dir}/clock"):
-        _start_output(spark, f"{out_dir}/log", OUTPUT_SCHEMA)
-        _set_clock(spark, out_dir, 0)
-    clock = spark.readStream.schema("system_time timestamp").parquet(f"{out_dir}/clock")
-    packets = packet_stream(spark, source, max_files_per_trigger)
-    if starts is not None:
-        packets = from_start(packets, starts)
-    events = trip_state_stream(spark, packets, trucks, as_of_ms, params, caps, clock)
-    write = _batch_writer(f"{out_dir}/log")
-
-    def sink(df: DataFrame, batch_id: int) -> None:
-        write(_with_current_ids(df, trucks), batch_id)
-
-    _run(events, sink, checkpoint)
-    if clock_to_ms is not None:
-        _set_clock(spark, out_dir, clock_to_ms)
-        _run(events, sink, checkpoint)
-    return out_dir
+# ---- start positions ------------------------------------------------------------------
 
 
 def start_positions(packets: DataFrame, offsets: DataFrame, subscription_id: str, start_ms: int | None = None) -> DataFrame:
@@ -264,140 +160,46 @@ def from_start(packets: DataFrame, starts: DataFrame) -> DataFrame:
     return joined.where(F.col("after_seq").isNull() | wanted).select(*packets.columns)
 
 
-def emission_log_of(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _read_batches(spark, f"{out_dir}/log", OUTPUT_SCHEMA)
-
-
-def trip_table_of(log: DataFrame, write_time=None, consumption: bool = False) -> DataFrame:
-    """Fold the stream's emissions into the 25-column trip table."""
-    em = log.where(F.col("kind").isin("gap", "idle"))
-    folded = trips.fold_emission_rows(em, consumption=consumption)
-    return trips.sink_rows(folded, write_time if write_time is not None else F.current_timestamp(), consumption)
-
-
-def _stream_run(spark: SparkSession, base: str, params: TripParams = TripParams(), run_on_ms: int = 0) -> DataFrame:
-    """Emission log of the whole packet table, timers run on for `run_on_ms` after the last arrival."""
-    work = new_work_dir(spark, "trip-stream")
-    as_of = decode.resolve_as_of(read_packets(spark, base), None)
-    run_trip_stream(
-        spark, table_path(base, "telemetry_packets"), read_table(spark, base, "trucks"), f"{work}/out", f"{work}/ckpt",
-        as_of_ms=as_of, params=params, caps=series_caps(spark, base), clock_to_ms=as_of + run_on_ms,
-    )
-    return emission_log_of(spark, f"{work}/out")
-
-
-def trip_route_stream_consumption(spark: SparkSession, base: str) -> DataFrame:
-    """Trips of the live job with the fuel, urea and electricity that they had used when first emitted."""
-    log = _stream_run(spark, base, TripParams(consumption=True))
-    return trip_table_of(log, consumption=True).select(
-        "vin", "start_obd_timestamp", "end_obd_timestamp", "mileage", "oil", "urea", "power", "power_kwh",
-        "stop_obd_timestamp", "truck_id",
-    )
-
-
-def stream_late_packet_drop(spark: SparkSession, base: str) -> DataFrame:
-    """Accepted packets of the stream (late packets dropped by per-vehicle state)."""
-    log = _stream_run(spark, base)
-    return log.where(F.col("kind") == "packet").select(*decode.DECODED_COLUMNS)
-
-
-def stream_idle_reemit(spark: SparkSession, base: str) -> DataFrame:
-    """Idle re-emissions of open trips made by the stream's timers."""
-    log = _stream_run(spark, base)
-    return log.where(F.col("kind") == "idle").select(
-        "vin", "start_obd_timestamp", "seq", F.col("emitted_ms").alias("tick_ms"),
-        "end_obd_timestamp", "stop_obd_timestamp", F.col("run_mileage").alias("mileage"),
-        F.col("run_max_speed").alias("max_speed"), F.col("run_delay").alias("delay_time"),
-    )
-
-
 # ---- side tables ---------------------------------------------------------------------
 
 
-def run_last_positions(spark: SparkSession, source: str, trucks: DataFrame, out_dir: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None) -> int | None:
-    """Keep a position table (one row per vin) up to date from the packet stream.
+def run_consumer_lag(spark: SparkSession, source: str, offsets: DataFrame, out_dir: str, checkpoint: str,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the lag of every offset row current from the packet stream; returns the newest figures.
 
-    Micro-batch n folds its accepted packets into version n-1 of the table and
-    writes version n; a replayed batch rewrites the same version. Returns the
-    id of the newest version.
-    """
-    events = trip_state_stream(spark, packet_stream(spark, source, max_files_per_trigger), trucks)
+    Micro-batch n adds its counts to version n and writes version n + 1, one row per offset row, so a
+    replayed batch rewrites its own version. Each shard must be read in the order of `seq`: a packet at or
+    before the shard's newest `seq` is a copy, which counts as a row but not as another `seq`."""
+    if newest_version(spark, out_dir) is None:
+        nothing = consumer_lag_of(spark.createDataFrame([], PACKET_SCHEMA), offsets)
+        nothing.withColumn("reached", F.lit(-1).cast("bigint")).write.mode("overwrite").parquet(version_folder(out_dir, 0))
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        s = df.sparkSession
-        rows = df.where(F.col("kind") == "packet").select("vin", "seq", "obd_time", "lng", "lat")
-        prev = _position_version(s, out_dir, batch_id - 1) if batch_id > 0 else None
-        if prev is not None:
-            old = prev.select("vin", F.col("last_seq").alias("seq"), "obd_time", "lng", "lat")
-            known = prev.where(F.col("known_obd_time").isNotNull()).select(
-                "vin", F.lit(-1).cast("bigint").alias("seq"), F.col("known_obd_time").alias("obd_time"),
-                F.col("known_lng").alias("lng"), F.col("known_lat").alias("lat"),
-            )
-            rows = old.unionByName(known).unionByName(rows)
-        last_positions_of(rows).write.mode("overwrite").parquet(_version_path(out_dir, batch_id))
-
-    return _run(events, sink, checkpoint)
-
-
-def _version_path(out_dir: str, batch_id: int) -> str:
-    return f"{out_dir}/positions/v={batch_id:012d}"
-
-
-def _position_version(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame:
-    return spark.read.parquet(_version_path(out_dir, batch_id))
-
-
-def stream_vehicle_last_position(spark: SparkSession, base: str) -> DataFrame:
-    """The position table after the packet table has been read as a stream."""
-    work = new_work_dir(spark, "stream-positions")
-    last = run_last_positions(spark, table_path(base, "telemetry_packets"), read_table(spark, base, "trucks"),
-                              f"{work}/out", f"{work}/ckpt")
-    return _position_version(spark, f"{work}/out", last)
-
-
-def run_consumer_lag(spark: SparkSession, source: str, offsets: DataFrame, out_dir: str, checkpoint: str,
-                     max_files_per_trigger: int | None = None) -> str:
-    """Keep per-offset lag counters current from the packet stream.
+        before = spark.read.parquet(version_folder(out_dir, batch_id))
+        reached = before.groupBy("shard_id").agg(F.max("reached").alias("reached"))
+        rows = consumer_lag_of(df, offsets).withColumn("pending_seqs", F.lit(0).cast("bigint"))
+        first = consumer_lag_of(df.join(reached, "shard_id").where("seq > reached"), offsets)
+        newest = df.groupBy("shard_id").agg(F.max("seq").alias("_seq"))
+        parts = before.drop("reached").unionByName(rows).unionByName(first.select("offset_id", "pending_seqs"), allowMissingColumns=True)
+        sums = parts.groupBy("offset_id").agg(
+            F.sum("pending_rows").alias("pending_rows"), F.sum("pending_seqs").alias("pending_seqs"),
+            F.min("oldest_pending").alias("oldest_pending"), F.max("newest").alias("newest"),
+        )
+        lag = (F.unix_millis("newest") - F.unix_millis("oldest_pending")).alias("lag_ms")
+        now = before.select(*LAG_KEY, "reached").join(sums, "offset_id").join(newest, "shard_id", "left")
+        now.select(
+            *LAG_KEY, "pending_rows", "pending_seqs", "oldest_pending", "newest", lag, F.greatest("reached", "_seq").alias("reached"),
+        ).write.mode("overwrite").parquet(version_folder(out_dir, batch_id + 1))
 
-    Each micro-batch adds its counts to the previous version; state is one row
-    per offset row. Distinct seq counts come from a second query over the
-    stream with redelivered copies dropped under the arrival watermark.
-    """
-    def make_sink(name: str):
-        def sink(df: DataFrame, batch_id: int) -> None:
-            part = consumer_lag_of(df, offsets).select(
-                "offset_id", "pending_rows", "oldest_pending", "newest"
-            )
-            part.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch={batch_id}")
-        return sink
-
-    raw = packet_stream(spark, source, max_files_per_trigger)
-    _run(raw, make_sink("rows"), f"{checkpoint}/rows")
-    _run(_unique_packets(packet_stream(spark, source, max_files_per_trigger)), make_sink("seqs"), f"{checkpoint}/seqs")
-    return out_dir
+    run_stream(packet_stream(spark, source, max_files_per_trigger), sink, checkpoint)
+    return spark.read.parquet(version_folder(out_dir, newest_version(spark, out_dir))).drop("reached")
 
 
 def stream_consumer_lag(spark: SparkSession, base: str) -> DataFrame:
+    """The lag of every offset row after the packet table has been read as a stream."""
     work = new_work_dir(spark, "stream-lag")
-    offsets = read_table(spark, base, "queue_offsets")
-    run_consumer_lag(spark, table_path(base, "telemetry_packets"), offsets, f"{work}/out", f"{work}/ckpt")
-    rows = spark.read.parquet(f"{work}/out/rows").groupBy("offset_id").agg(
-        F.sum("pending_rows").alias("pending_rows"),
-        F.min("oldest_pending").alias("oldest_pending"),
-        F.max("newest").alias("newest"),
-    )
-    seqs = spark.read.parquet(f"{work}/out/seqs").groupBy("offset_id").agg(
-        F.sum("pending_rows").alias("pending_seqs")
-    )
-    o = offsets.select("offset_id", "subscription_id", "shard_id", "committed_seq")
-    j = o.join(rows, "offset_id", "left").join(seqs, "offset_id", "left")
-    return j.select(
-        "offset_id", "subscription_id", "shard_id", "committed_seq",
-        F.coalesce("pending_rows", F.lit(0)).cast("bigint").alias("pending_rows"),
-        F.coalesce("pending_seqs", F.lit(0)).cast("bigint").alias("pending_seqs"),
-        "oldest_pending", "newest",
-        (F.unix_millis("newest") - F.unix_millis("oldest_pending")).alias("lag_ms"),
+    return run_consumer_lag(
+        spark, table_path(base, "telemetry_packets"), read_table(spark, base, "queue_offsets"), f"{work}/out", f"{work}/ckpt"
     )
 
 
@@ -422,7 +224,7 @@ def run_config_refresh(spark: SparkSession, source: str, base: str, out_dir: str
         )
         out.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
 
-    _run(dec, sink, checkpoint)
+    run_stream(dec, sink, checkpoint)
     return out_dir
 
 
