@@ -230,6 +230,12 @@ def fleet_packets(spark: SparkSession, base: str, as_of_ms: int | None = None) -
     return dec.join(fleet_lookup(spark, base).select("vin"), "vin", "left_semi").select(*decode.DECODED_COLUMNS)
 
 
+def fleet_rows(spark: SparkSession, base: str, as_of_ms: int | None = None) -> DataFrame:
+    """As `fleet_packets`, with the copies of redelivered packets, and so without a shuffle to remove them."""
+    p = read_packets(spark, base)
+    return decode.decoded_rows(p, decode.resolve_as_of(p, as_of_ms)).join(fleet_lookup(spark, base).select("vin"), "vin", "left_semi")
+
+
 def packets_with_caps(spark: SparkSession, base: str, as_of_ms: int | None = None) -> DataFrame:
     """Decoded packets with the tank caps of their series and validity flags."""
     from tripline.functions.signals import valid_tank
