@@ -136,7 +136,7 @@ def trip_idle_ticks(scan: DataFrame, params: TripParams) -> DataFrame:
     )
 
 
-def trip_emission_log(scan: DataFrame, fleet: DataFrame, params: TripParams) -> DataFrame:
+def emissions(scan: DataFrame, params: TripParams) -> DataFrame:
     """Every emission, gap closes and idle ticks, numbered per trip in emission
     order (time, idle before gap, seq). The number is the count of the trip's
     emissions before the packet plus the index within the packet, so no
@@ -152,7 +152,7 @@ def trip_emission_log(scan: DataFrame, fleet: DataFrame, params: TripParams) ->
     rows = scan.where(last >= 1).withColumn("i", F.explode(F.sequence(F.lit(1).cast("bigint"), last)))
     is_gap = F.col("i") > n_ticks
     tick_ms = F.col("arrival_ms") + F.col("i") * F.lit(int(params.idle_ms))
-    log = rows.select(
+    return rows.select(
         "vin",
         F.col("trip_start").alias("start_obd_timestamp"),
         F.when(is_gap, F.lit("gap")).otherwise(F.lit("idle")).alias("kind"),
@@ -165,7 +165,11 @@ def trip_emission_log(scan: DataFrame, fleet: DataFrame, params: TripParams) ->
         F.col("run_max_speed").alias("max_speed"),
         F.col("run_delay").alias("delay_time"),
     )
-    return log.join(fleet, "vin", "left").select(
+
+
+def trip_emission_log(scan: DataFrame, fleet: DataFrame, params: TripParams) -> DataFrame:
+    """The emissions with the fleet ids of their vehicle."""
+    return emissions(scan, params).join(fleet, "vin", "left").select(
         *TRIP_KEY, "kind", "emitted_ms", "seq", "emit_rank", "end_obd_timestamp",
         "stop_obd_timestamp", "mileage", "max_speed", "delay_time",
         "truck_id", "company_id", "team_id",

@@ -22,6 +22,7 @@ TEXT_SIGNALS = ("lng", "lat")
 
 FIFTEEN_MINUTES_MS = 900_000
 FIVE_MINUTES_MS = 300_000
+HOUR_MS = 3_600_000
 MAX_VALID_MILEAGE = 1_000_000.0  # odometer readings above this are invalid
 MAX_MILEAGE_STEP = 30.0  # odometer steps of this size or more are jumps
 
