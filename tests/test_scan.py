@@ -1,8 +1,10 @@
 """The chunked trip scan against the sequential model, whatever the slice width."""
 
+import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 import model
 from tripline.params import TripParams
@@ -121,3 +123,19 @@ def test_emission_log_equals_model(spark, odd_base, replay):
     assert got == want
     ranks = sorted((r.vin, int(r.start_obd_timestamp), int(r.emit_rank)) for r in log.collect())
     assert len(set(ranks)) == len(ranks)
+
+
+def test_more_packets_are_dealt_to_more_tasks(spark, monkeypatch):
+    """A task's share of the packets stays the same when there are more of them than the session's partitions are meant for."""
+    from tripline.operators import scan
+    from tripline.plans.pipeline import build_run
+    from tripline.sources.tables import PACKET_SCHEMA, TRUCK_SCHEMA
+
+    at = lambda n: dt.datetime.fromtimestamp(1_767_225_600 + n * 3600, tz=dt.timezone.utc)
+    rows = [(n, 0, at(n), "DRIVETIMER", 1_767_225_600_000 + n * 3_600_000, "S1", "VIN-A", '{"V019":10}') for n in range(200)]
+    packets, trucks = spark.createDataFrame(rows, PACKET_SCHEMA), spark.createDataFrame([(1, "VIN-A", 1, 1, False)], TRUCK_SCHEMA)
+    monkeypatch.setattr(scan, "PACKETS_PER_TASK", 10)
+    run = build_run(packets, trucks, TripParams())
+    tasks = scan.with_chunks(run.decoded, run.params).select("seq", F.spark_partition_id().alias("task")).collect()
+    assert len(tasks) == 200 and len({r["task"] for r in tasks}) > 8 and max(r["task"] for r in tasks) < 20
+    assert run.scan.count() == 200
