@@ -139,3 +139,18 @@ def test_more_packets_are_dealt_to_more_tasks(spark, monkeypatch):
     tasks = scan.with_chunks(run.decoded, run.params).select("seq", F.spark_partition_id().alias("task")).collect()
     assert len(tasks) == 200 and len({r["task"] for r in tasks}) > 8 and max(r["task"] for r in tasks) < 20
     assert run.scan.count() == 200
+
+
+def test_tasks_are_not_merged_beyond_their_share(spark, monkeypatch):
+    """A session with many shuffle partitions, which Spark merges while they are small in bytes, keeps a task's share of the packets."""
+    from tripline.operators import scan
+
+    monkeypatch.setattr(scan, "PACKETS_PER_TASK", 100)
+    packets = spark.range(4000).select(F.col("id").alias("seq"), F.lit("VIN-A").alias("vin"), F.timestamp_seconds(F.col("id") * 3600).alias("system_time"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        dealt = scan.with_chunks(packets, TripParams(packets=4000)).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sum(r["count"] for r in dealt) == 4000 and max(r["count"] for r in dealt) < 200
