@@ -60,6 +60,7 @@ def test_a_coordinate_is_text_or_a_number(spark):
     payloads = {
         '{"X":{"GPS002":"a"},"GPS002":true}': None, '{"GPS002":"a","GPS002":true}': None, '{"GPS002":"true"}': "true",
         '{"GPS002":{"a":[1]}}': None, '{"GPS002":"{x"}': "{x", '{"GPS002":[]}': None, '{"GPS002":"[1]"}': "[1]", '{"GPS002":116.30}': "116.3",
+        '{"GPS002":true,"GPS002":"true"}': "true", r'{"\u0047PS002" : "false"}': "false", '{"GPS002":"[1]"}{"GPS002":"[1]"}': None,
     }
     rows = spark.createDataFrame(list(enumerate(payloads)), "seq bigint, data string")
     got = {r["seq"]: r["lng"] for r in decode.json_signal_extract(rows).collect()}
